@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 
 from tillstar.schemas import MASTER_ATTRIBUTES
 
+TRANSACTION_LINE_COLUMNS = ["source_file", "line_no", "received_at", "order_id", "order_ts",
+                            "product_id", "customer_id", "customer_name", "gender", "quantity"]
+ENRICHED_COLUMNS = TRANSACTION_LINE_COLUMNS + MASTER_ATTRIBUTES
+
 
 def enrich_transactions(valid_tx: DataFrame, master: DataFrame) -> DataFrame:
     """Every valid transaction joined to its product's master attributes.
 
     Nothing is deduplicated: repeated lines and repeated order ids all stay.
     """
-    return valid_tx.join(master.select("product_id", *MASTER_ATTRIBUTES), "product_id", "inner")
+    return (valid_tx.join(master.select("product_id", *MASTER_ATTRIBUTES), "product_id", "inner")
+            .select(*ENRICHED_COLUMNS))
 
 
 def unmatched_transactions(valid_tx: DataFrame, master: DataFrame) -> DataFrame:
     """Valid transactions whose product has no usable master row."""
-    return valid_tx.join(master.select("product_id"), "product_id", "left_anti")
+    return (valid_tx.join(master.select("product_id"), "product_id", "left_anti")
+            .select(*TRANSACTION_LINE_COLUMNS))
 
 
 def with_match_flag(valid_tx: DataFrame, master: DataFrame) -> DataFrame:
@@ -39,4 +45,4 @@ def with_match_flag(valid_tx: DataFrame, master: DataFrame) -> DataFrame:
     m = master.select("product_id", *MASTER_ATTRIBUTES).withColumn("_matched", F.lit(True))
     return (valid_tx.join(m, "product_id", "left")
             .withColumn("matched", F.coalesce(F.col("_matched"), F.lit(False)))
-            .drop("_matched"))
+            .select(*ENRICHED_COLUMNS, "matched"))
