@@ -19,6 +19,11 @@ from tillstar.sources import warehouse_tables as wt
 
 BATCH_LOAD_ID = "full"
 
+# Columns a load returns: the stored star joined back.
+LOAD_RESULT_COLUMNS = ["order_id", "order_ts", "year", "month", "customer_id", "customer_name",
+                       "gender", "product_id", "product_name", "supplier_id", "supplier_name",
+                       "store_id", "store_name", "quantity", "unit_price", "revenue"]
+
 
 def prepare_sales(feed_lines: DataFrame, master_lines: DataFrame, warehouse: str,
                   load_id: str, replace_all: bool) -> DataFrame:
@@ -91,6 +96,14 @@ def load_warehouse_batch(spark: SparkSession, feed_lines: DataFrame, master_line
     return sales_wide(spark, warehouse)
 
 
+def load_warehouse_from_folders(spark: SparkSession, feed_folder: str, master_folder: str,
+                                warehouse: str) -> DataFrame:
+    """Full load from folders of delivered transaction and master CSV files."""
+    from tillstar.sources.delivered_files import read_delivered_lines
+    return load_warehouse_batch(spark, read_delivered_lines(spark, feed_folder),
+                                read_delivered_lines(spark, master_folder), warehouse)
+
+
 def load_warehouse_incremental(spark: SparkSession, feed_lines: DataFrame,
                                master_lines: DataFrame, warehouse: str,
                                held_order_ids: DataFrame | None = None,

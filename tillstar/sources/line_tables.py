@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstar.functions.csv_fields import field, is_blank, split_fields
 from pyspark.sql import functions as F
 
+from tillstar.functions.csv_fields import field, is_blank, split_fields
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -57,7 +58,7 @@ def split_lines(lines: DataFrame, with_count: bool = False) -> DataFrame:
 
 
 def read_feed_lines(lines: DataFrame) -> DataFrame:
-    """Transaction data lines as f0..f6 (contract shape of a file read)."""
+    """Transaction data lines as positional text fields f0..f6."""
     return split_lines(lines).drop("line")
 
 
