@@ -34,7 +34,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -81,6 +81,7 @@ class FeedStream:
     sinks: frozenset = ALL_SINKS
     name: str = "stream"
     broadcast_limit: int = 2_000_000
+    _master_state: tuple = ()
 
     # ---- paths -------------------------------------------------------
     def table(self, name: str) -> str:
@@ -144,8 +145,7 @@ class FeedStream:
         needs_master = sinks & ({"unmatched", "enriched_csv", "master_refresh"} | _NEEDS_KEPT)
         if not needs_master:
             return
-        master_records = validate.validate_master_records(self.master_lines(self.spark))
-        first_master = self._stage(first_valid_master(master_records), "master", batch_id)
+        first_master = self._current_master(batch_id)
         current = first_master.select(*MASTER_COLUMNS)
         flagged = self._stage(enrich.with_match_flag(valid, current), "flagged", batch_id)
         enriched = flagged.where(F.col("matched")).drop("matched")
@@ -174,6 +174,22 @@ class FeedStream:
             if name in sinks:
                 self._write(delta, name, batch_id)
 
+    def _current_master(self, batch_id: int) -> DataFrame:
+        """First valid master row per product, from the master files present now.
+
+        The folder is listed for every batch; the master is parsed again only
+        when its set of files changed since the batch that staged it.
+        """
+        lines = self.master_lines(self.spark)
+        signature = tuple(sorted(lines.inputFiles()))
+        if self._master_state and self._master_state[0] == signature:
+            return self.spark.read.parquet(self._master_state[1])
+        master_records = validate.validate_master_records(lines)
+        staged = self._stage(first_valid_master(master_records), "master", batch_id)
+        self._master_state = (signature,
+                              f"{self.output.rstrip('/')}/_staging/batch_id={batch_id}/master")
+        return staged
+
     def _keep_new_orders(self, enriched: DataFrame, history_table: str,
                          batch_id: int) -> DataFrame:
         """First row per order id in this batch, unless an earlier batch kept the id."""
@@ -236,18 +252,27 @@ def batch_metrics(files: DataFrame, records: DataFrame, flagged: DataFrame,
                   kept: DataFrame) -> DataFrame:
     """One row of line counts for the batch; the four outcomes add up to n_lines.
 
-    Each count is one aggregate over the batch's staged rows; only the
-    resulting numbers reach the driver, which builds the one-row table.
+    The staged inputs are tagged and counted in a single aggregation job.
     """
-    n_files = files.count()
-    rec = records.agg(F.count(F.lit(1)).alias("n"), F.count("reject_reason").alias("r")).first()
-    match = flagged.agg(F.count(F.when(~F.col("matched"), 1)).alias("u"),
-                        F.count(F.when(F.col("matched"), 1)).alias("m")).first()
-    n_loaded = kept.count()
-    row = (n_files, rec["n"], rec["r"], match["u"], match["m"] - n_loaded, n_loaded)
-    return files.sparkSession.createDataFrame(
-        [row], "n_files bigint, n_lines bigint, n_rejected bigint, n_unmatched bigint, "
-               "n_duplicate bigint, n_loaded bigint")
+    def tagged(df: DataFrame, tag: Column) -> DataFrame:
+        return df.select(tag.alias("tag"))
+    parts = [
+        tagged(files, F.lit("n_files")),
+        tagged(records, F.when(F.col("reject_reason").isNotNull(), "n_rejected")
+               .otherwise("valid")),
+        tagged(flagged, F.when(F.col("matched"), "matched").otherwise("n_unmatched")),
+        tagged(kept, F.lit("n_loaded")),
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+
+    def n(*tags: str) -> Column:
+        return F.count(F.when(F.col("tag").isin(*tags), 1))
+    return union.agg(
+        n("n_files").alias("n_files"), n("n_rejected", "valid").alias("n_lines"),
+        n("n_rejected").alias("n_rejected"), n("n_unmatched").alias("n_unmatched"),
+        (n("matched") - n("n_loaded")).alias("n_duplicate"), n("n_loaded").alias("n_loaded"))
 
 
 def aggregate_deltas(kept: DataFrame) -> dict[str, DataFrame]:
