@@ -73,14 +73,15 @@ def join_star(tables: dict[str, DataFrame]) -> DataFrame:
     Supplier and store are reached through the product row, whose
     ``supplier_key``/``store_key`` point at the rows the sale was loaded with.
     """
-    f = tables["fact_sales"].drop("year", "supplier_key", "store_key")
+    # The fact's own year (its partition column) is kept, so year filters prune files.
+    f = tables["fact_sales"].drop("supplier_key", "store_key")
     cust = tables["dim_customer"].select("customer_key", "customer_id", "customer_name", "gender")
     prod = tables["dim_product"].select("product_key", "product_id", "product_name",
                                         "supplier_key", "store_key")
     supp = tables["dim_supplier"].select("supplier_key", "supplier_id", "supplier_name")
     store = tables["dim_store"].select("store_key", "store_id", "store_name")
     date = tables["dim_date"].select("date_key", "order_ts", "order_date", "month",
-                                     "quarter", "year", "is_weekend")
+                                     "quarter", "is_weekend")
     wide = (f.join(date, "date_key").join(cust, "customer_key").join(prod, "product_key")
             .join(supp, "supplier_key").join(store, "store_key"))
     return wide.withColumn("revenue", revenue()).select(*SALES_WIDE_COLUMNS)

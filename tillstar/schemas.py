@@ -47,7 +47,7 @@ STAR_TABLES = DIMENSIONS + ("fact_sales",)
 
 # Stored warehouse tables.  Every table is partitioned by the ``load_id`` of
 # the load that wrote it, so a retried load replaces exactly its own rows;
-# the fact is partitioned by ``year`` first so year filters prune files.
+# within a load the fact is partitioned by ``year``, so year filters prune files.
 STAR_SCHEMAS = {
     "dim_customer": "customer_key bigint, customer_id bigint, customer_name string, "
                     "gender string, load_id string",
@@ -64,7 +64,7 @@ STAR_SCHEMAS = {
                   "unit_price decimal(10,2), year int, load_id string",
 }
 STAR_PARTITIONS = {name: ["load_id"] for name in STAR_SCHEMAS}
-STAR_PARTITIONS["fact_sales"] = ["year", "load_id"]
+STAR_PARTITIONS["fact_sales"] = ["load_id", "year"]
 
 SIDE_SCHEMAS = {
     "feed_rejects": "source_file string, line_no int, received_at timestamp, line string, "

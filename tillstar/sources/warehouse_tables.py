@@ -44,16 +44,22 @@ def write_load(df: DataFrame, warehouse: str, name: str, load_id: str,
                replace_all: bool = False) -> None:
     """Write ``df`` as load ``load_id`` of table ``name``.
 
-    With ``replace_all`` the whole table is replaced (a full reload); else
-    only partitions of this load are overwritten and other loads are kept.
+    With ``replace_all`` the whole table is replaced (a full reload).  Else
+    the load's own ``load_id=<id>`` folder is overwritten as a whole, also
+    when ``df`` is empty, so a retried load never keeps rows of an earlier
+    attempt, and other loads are untouched.
     """
     from pyspark.sql import functions as F
-    cols = column_names(name)
-    out = df.withColumn("load_id", F.lit(load_id)).select(*cols)
-    (out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
-        .partitionBy(*partitions_of(name))
-        .parquet(table_location(warehouse, name)))
+    location = table_location(warehouse, name)
+    inner = [p for p in partitions_of(name) if p != "load_id"]
+    if replace_all:
+        out = df.withColumn("load_id", F.lit(load_id)).select(*column_names(name))
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*partitions_of(name)).parquet(location))
+    else:
+        out = df.select(*[c for c in column_names(name) if c != "load_id"])
+        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy(*inner).parquet(f"{location}/load_id={load_id}"))
 
 
 def write_staging(df: DataFrame, warehouse: str, name: str, load_id: str) -> DataFrame:

@@ -43,13 +43,14 @@ def retry_unmatched(spark: SparkSession, output: str, current_master: DataFrame)
     stored = spark.read.parquet(f"{base}/retried_orders").select(*REFRESH_COLUMNS)
 
     now_matched = unmatched.join(current_master.select("product_id"), "product_id", "left_semi")
-    touched = now_matched.select("batch_id").distinct()
-    remaining = (unmatched.join(touched, "batch_id", "left_semi")
-                 .join(now_matched.select("source_file", "line_no"),
-                       ["source_file", "line_no"], "left_anti"))
+    remaining = unmatched.join(now_matched.select("source_file", "line_no"),
+                               ["source_file", "line_no"], "left_anti")
     staged_path = f"{base}/_staging/retry/remaining"
-    remaining.write.mode("overwrite").parquet(staged_path)
-    (spark.read.parquet(staged_path).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
-     .parquet(f"{base}/refresh_unmatched"))
+    remaining.write.mode("overwrite").partitionBy("batch_id").parquet(staged_path)
+    # Each batch that held a retried line is rewritten whole, also when none remain.
+    touched = sorted(r["batch_id"] for r in now_matched.select("batch_id").distinct().collect())
+    for batch_id in touched:
+        (spark.read.schema(remaining.schema).parquet(staged_path)
+         .where(F.col("batch_id") == batch_id).drop("batch_id")
+         .write.mode("overwrite").parquet(f"{base}/refresh_unmatched/batch_id={batch_id}"))
     return stored
