@@ -24,13 +24,18 @@ def raw_fields(line: Column) -> Column:
 def unquote(field: Column) -> Column:
     """Remove surrounding quotes of a quoted field and undouble inner quotes."""
     inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.rlike(QUOTED_FIELD),
-                  F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = field.startswith('"') & field.rlike(QUOTED_FIELD)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def split_fields(line: Column) -> Column:
-    """Array of the unquoted fields of a CSV line (no trimming)."""
-    return F.transform(raw_fields(line), unquote)
+    """Array of the unquoted fields of a CSV line (no trimming).
+
+    A line without any quote character is split at every comma directly;
+    only lines holding a quote go through the quote-aware pattern.
+    """
+    plain = F.split(line, ",", -1)
+    return F.when(F.instr(line, '"') == 0, plain).otherwise(F.transform(raw_fields(line), unquote))
 
 
 def field(fields: Column, index: int) -> Column:
@@ -40,7 +45,7 @@ def field(fields: Column, index: int) -> Column:
 
 def is_blank(line: Column) -> Column:
     """True for a line that is empty after removing spaces and tabs."""
-    return F.regexp_replace(line, "[ \t]", "") == ""
+    return trim_blanks(line) == ""
 
 
 def trim_blanks(value: Column) -> Column:

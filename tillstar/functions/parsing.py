@@ -34,10 +34,11 @@ def parse_order_ts(text: Column) -> Column:
 
     The calendar check is exact: 30 February, month 13 and hour 24 give null.
     """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, ORDER_TS_TEXT, i).try_cast("int")
-    ts = F.try_make_timestamp_ntz(F.lit(2000) + part(3), part(1), part(2),
-                                  part(4), part(5), F.lit(0))
+    # Once the shape matched, every part sits at a fixed position.
+    def part(pos: int) -> Column:
+        return F.substring(text, pos, 2).cast("int")
+    ts = F.try_make_timestamp_ntz(F.lit(2000) + part(7), part(1), part(4),
+                                  part(10), part(13), F.lit(0))
     return F.when(text.rlike(ORDER_TS_TEXT), ts)
 
 

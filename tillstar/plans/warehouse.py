@@ -8,6 +8,8 @@ from folders of CSV files, and a warehouse folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,31 +27,44 @@ LOAD_RESULT_COLUMNS = ["order_id", "order_ts", "year", "month", "customer_id", "
                        "store_id", "store_name", "quantity", "unit_price", "revenue"]
 
 
+def run_concurrently(*steps: Callable[[], object]) -> list:
+    """Run independent Spark jobs from separate driver threads and wait for all.
+
+    Small jobs leave executor slots idle; submitting independent writes
+    together lets the scheduler fill them.  The first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def prepare_sales(feed_lines: DataFrame, master_lines: DataFrame, warehouse: str,
                   load_id: str, replace_all: bool) -> DataFrame:
-    """Validate, quarantine, enrich and deduplicate; returns the staged sales.
+    """Validate, quarantine, enrich and deduplicate; returns the staged, keyed sales.
 
     Side tables written for this load: feed and master rejects with their raw
     line and reason, and the unmatched transactions for a later retry.
     """
-    records = wt.write_staging(validate.feed_records_with_line(feed_lines),
-                               warehouse, "feed_records", load_id)
-    wt.write_load(records.where(F.col("reject_reason").isNotNull()), warehouse,
-                  "feed_rejects", load_id, replace_all)
-
-    master_records = wt.write_staging(validate.master_records_with_line(master_lines),
-                                      warehouse, "master_records", load_id)
-    wt.write_load(master_records.where(F.col("reject_reason").isNotNull()), warehouse,
-                  "master_rejects", load_id, replace_all)
+    records, master_records = run_concurrently(
+        lambda: wt.write_staging(validate.feed_records_with_line(feed_lines),
+                                 warehouse, "feed_records", load_id),
+        lambda: wt.write_staging(validate.master_records_with_line(master_lines),
+                                 warehouse, "master_records", load_id))
     current = master.current_master(master_records)
-
     valid = validate.valid_transactions(records)
-    flagged = wt.write_staging(enrich.with_match_flag(valid, current), warehouse,
-                               "matched_transactions", load_id)
-    wt.write_load(flagged.where(~F.col("matched")), warehouse, "unmatched_transactions",
-                  load_id, replace_all)
+    _, _, flagged = run_concurrently(
+        lambda: wt.write_load(records.where(F.col("reject_reason").isNotNull()), warehouse,
+                              "feed_rejects", load_id, replace_all),
+        lambda: wt.write_load(master_records.where(F.col("reject_reason").isNotNull()),
+                              warehouse, "master_rejects", load_id, replace_all),
+        lambda: wt.write_staging(enrich.with_match_flag(valid, current), warehouse,
+                                 "matched_transactions", load_id))
     sales = orders.dedup_orders(flagged.where(F.col("matched")).drop("matched"))
-    return sales
+    _, keyed = run_concurrently(
+        lambda: wt.write_load(flagged.where(~F.col("matched")), warehouse,
+                              "unmatched_transactions", load_id, replace_all),
+        lambda: wt.write_staging(with_keys(sales), warehouse, "sales", load_id))
+    return keyed
 
 
 def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
@@ -60,7 +75,8 @@ def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
     tuple (key and attributes) not stored by another load.
     """
     tables = star.star_tables(keyed_sales)
-    for name in STAR_TABLES[:-1]:
+
+    def write_dimension(name: str) -> None:
         rows = tables[name]
         if existing is not None:
             cols = star.DIMENSION_COLUMNS[name]
@@ -70,6 +86,8 @@ def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
             # Staged before writing, so the table is not read while replaced.
             rows = wt.write_staging(rows, warehouse, f"new_{name}", load_id)
         wt.write_load(rows, warehouse, name, load_id, replace_all)
+
+    run_concurrently(*[lambda n=name: write_dimension(n) for name in STAR_TABLES[:-1]])
     wt.write_load(tables["fact_sales"], warehouse, "fact_sales", load_id, replace_all)
 
 
@@ -90,8 +108,7 @@ def load_warehouse_batch(spark: SparkSession, feed_lines: DataFrame, master_line
     after a failure at any point, leaves the same tables.
     """
     load_id = BATCH_LOAD_ID
-    sales = prepare_sales(feed_lines, master_lines, warehouse, load_id, replace_all=True)
-    keyed = wt.write_staging(with_keys(sales), warehouse, "sales", load_id)
+    keyed = prepare_sales(feed_lines, master_lines, warehouse, load_id, replace_all=True)
     write_star(keyed, warehouse, load_id, replace_all=True)
     return sales_wide(spark, warehouse)
 
@@ -121,8 +138,8 @@ def load_warehouse_incremental(spark: SparkSession, feed_lines: DataFrame,
     held = existing["fact_sales"].where(F.col("load_id") != load_id).select("order_id")
     if held_order_ids is not None:
         held = held.unionByName(held_order_ids.select("order_id"))
-    new_sales = sales.join(held, "order_id", "left_anti")
-    keyed = wt.write_staging(with_keys(new_sales), warehouse, "sales", load_id)
+    keyed = wt.write_staging(sales.join(held, "order_id", "left_anti"), warehouse,
+                             "new_sales", load_id)
     write_star(keyed, warehouse, load_id, replace_all=False, existing=existing)
     return keyed.select(*orders.SKIP_LOADED_COLUMNS)
 
