@@ -2,8 +2,9 @@
 
 ``tillstar/plans/sql/delivered_sales.sql`` holds the shared steps from the
 delivered lines to the sales as a WITH clause; each ``<query>.sql`` beside
-it continues that clause with the query's own SELECT (or with further
-common table expressions, when it starts with a comma).  The tables are
+a query's code (``plans/sql``, ``streaming/sql``) continues that clause with
+the query's own SELECT, or with further common table expressions when it
+starts with a comma.  The tables are
 expected as views named ``pos_feed``, ``product_master`` and
 ``loaded_orders``.  Tests run these statements and compare the results with
 the Spark jobs.
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
+STREAM_SQL_DIR = Path(__file__).parent / "streaming" / "sql"
 SHARED_STEPS = "delivered_sales"
 
 
@@ -21,18 +23,15 @@ def _strip_comments(text: str) -> str:
     return "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
 
 
-def oracle_statement(name: str) -> str:
-    """Complete DuckDB statement for query ``name``."""
+def oracle_statement(path: Path) -> str:
+    """Complete DuckDB statement: the shared WITH clause continued by ``path``."""
     shared = _strip_comments((SQL_DIR / f"{SHARED_STEPS}.sql").read_text()).strip()
-    tail = (SQL_DIR / f"{name}.sql").read_text().strip()
-    if tail.startswith(","):
-        return f"WITH {shared}\n{tail}"
-    return f"WITH {shared}\n{tail}"
+    return f"WITH {shared}\n{path.read_text().strip()}"
 
 
 def _load() -> dict[str, str]:
-    return {p.stem: oracle_statement(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))
-            if p.stem != SHARED_STEPS}
+    paths = [*SQL_DIR.glob("*.sql"), *STREAM_SQL_DIR.glob("*.sql")]
+    return {p.stem: oracle_statement(p) for p in sorted(paths) if p.stem != SHARED_STEPS}
 
 
 ORACLE_SQL: dict[str, str] = _load()

@@ -81,6 +81,7 @@ class FeedStream:
     sinks: frozenset = ALL_SINKS
     name: str = "stream"
     broadcast_limit: int = 2_000_000
+    warehouse: str | None = None
     _master_state: tuple = ()
 
     # ---- paths -------------------------------------------------------
@@ -108,6 +109,9 @@ class FeedStream:
             return None
         return df.where(F.col("batch_id") != batch_id).select(*columns)
 
+    def warehouse_location(self) -> str:
+        return self.warehouse or self.table("warehouse")
+
     # ---- running -----------------------------------------------------
     def _query(self):
         files = delivered_files.stream_files(self.spark, self.feed_folder,
@@ -165,9 +169,9 @@ class FeedStream:
                            "kept", batch_id)
         self._write(kept, "kept_orders", batch_id)
         if "warehouse" in sinks:
-            write_star(with_keys(kept), self.table("warehouse"), f"{self.name}-{batch_id:08d}",
-                       replace_all=False,
-                       existing=_stored_star(self.spark, self.table("warehouse")))
+            location = self.warehouse_location()
+            write_star(with_keys(kept), location, f"{self.name}-{batch_id:08d}",
+                       replace_all=False, existing=_stored_star(self.spark, location))
         if "load_metrics" in sinks:
             self._write(batch_metrics(files, records, flagged, kept), "load_metrics", batch_id)
         for name, delta in aggregate_deltas(kept).items():
