@@ -95,6 +95,11 @@ def sales_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.sales_wide(spark, warehouse_of(spark, tables_dir))
 
 
+def flat_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flat copy of the stored sales, the input of every report."""
+    return warehouse.flat_sales(spark, warehouse_of(spark, tables_dir))
+
+
 def stored_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales as staged by the batch load (dedup_orders with keys)."""
     location = warehouse_of(spark, tables_dir)
@@ -257,12 +262,12 @@ def integrity_audit_job(spark, tables_dir):
 
 
 def register_report_views_job(spark, tables_dir):
-    return reports.register_report_views(sales_wide(spark, tables_dir))
+    return reports.register_report_views(flat_sales(spark, tables_dir))
 
 
 def _on_wide(report):
     def job(spark, tables_dir):
-        return report(sales_wide(spark, tables_dir))
+        return report(flat_sales(spark, tables_dir))
     job.__name__ = f"{report.__name__}_job"
     job.__doc__ = report.__doc__
     return job

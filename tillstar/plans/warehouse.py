@@ -89,6 +89,8 @@ def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
 
     run_concurrently(*[lambda n=name: write_dimension(n) for name in STAR_TABLES[:-1]])
     wt.write_load(tables["fact_sales"], warehouse, "fact_sales", load_id, replace_all)
+    # The flat copy comes from the same rows as the fact, after it.
+    wt.write_load(keyed_sales, warehouse, "sales_wide", load_id, replace_all)
 
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -100,6 +102,19 @@ def sales_wide(spark: SparkSession, warehouse: str) -> DataFrame:
     return star.join_star(read_star(spark, warehouse))
 
 
+def flat_sales(spark: SparkSession, warehouse: str) -> DataFrame:
+    """The flat copy of the stored sales that reports scan (equal to :func:`sales_wide`).
+
+    Each load writes it from the rows its fact came from, right after the
+    fact; a load interrupted in between is completed when it is retried.
+    Reports then read one table, pruned to the columns and years they use,
+    instead of joining five dimensions every time.
+    """
+    from tillstar.schemas import SALES_WIDE_COLUMNS
+    flat = wt.read_table(spark, warehouse, "sales_wide")
+    return flat.select(*SALES_WIDE_COLUMNS)
+
+
 def load_warehouse_batch(spark: SparkSession, feed_lines: DataFrame, master_lines: DataFrame,
                          warehouse: str) -> DataFrame:
     """Full load into ``warehouse``; returns the stored star joined back.

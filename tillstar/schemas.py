@@ -66,7 +66,16 @@ STAR_SCHEMAS = {
 STAR_PARTITIONS = {name: ["load_id"] for name in STAR_SCHEMAS}
 STAR_PARTITIONS["fact_sales"] = ["load_id", "year"]
 
+# Flat copy of the loaded sales, written with the fact from the same rows,
+# so reports scan one table instead of joining the star each time.
+WIDE_SCHEMA = ("order_id bigint, order_ts timestamp_ntz, order_date date, month int, "
+               "quarter int, is_weekend boolean, customer_id bigint, customer_name string, "
+               "gender string, product_id bigint, product_name string, supplier_id bigint, "
+               "supplier_name string, store_id bigint, store_name string, quantity int, "
+               "unit_price decimal(10,2), revenue decimal(21,2), load_id string, year int")
+
 SIDE_SCHEMAS = {
+    "sales_wide": WIDE_SCHEMA,
     "feed_rejects": "source_file string, line_no int, received_at timestamp, line string, "
                     "reject_reason string, load_id string",
     "master_rejects": "source_file string, line_no int, received_at timestamp, line string, "

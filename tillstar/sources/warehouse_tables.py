@@ -28,6 +28,8 @@ def column_names(name: str) -> list[str]:
 
 
 def partitions_of(name: str) -> list[str]:
+    if name == "sales_wide":
+        return ["load_id", "year"]
     return STAR_PARTITIONS.get(name, ["load_id"])
 
 
