@@ -88,3 +88,15 @@ def test_retried_incremental_load_replaces_its_own_rows(spark, small_tables, wor
     again = warehouse.load_warehouse_incremental(spark, feed, mast, workdir, load_id="L1").count()
     assert first == again
     assert wt.read_table(spark, workdir, "fact_sales").count() == first
+
+
+def test_drop_column_rewrites_table(spark, workdir):
+    # A product table carrying a price column, made up for the test.
+    rows = [(1, "Drone", 100.0, "a"), (2, "Cable", 2.5, "b")]
+    df = spark.createDataFrame(rows, "product_id bigint, product_name string, price double, part string")
+    df.write.partitionBy("part").parquet(f"{workdir}/product")
+    out = wt.drop_column(spark, f"{workdir}/product", "price", f"{workdir}/copy", ["part"])
+    assert sorted(out.columns) == ["part", "product_id", "product_name"]
+    assert sorted(r["product_name"] for r in out.collect()) == ["Cable", "Drone"]
+    same = wt.drop_column(spark, f"{workdir}/product", "price", f"{workdir}/copy2", ["part"])
+    assert same.count() == 2

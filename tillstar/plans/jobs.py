@@ -157,9 +157,9 @@ def skip_loaded_orders_job(spark, tables_dir):
 
 
 def load_outcome_counts_job(spark, tables_dir):
-    return orders.load_outcome_counts(feed_records(spark, tables_dir),
-                                      current_master_of(spark, tables_dir),
-                                      lt.loaded_orders(spark, tables_dir))
+    """Reconcile the batch load of ``tables_dir`` against the order ids loaded before."""
+    return warehouse.reconcile_load(spark, warehouse_of(spark, tables_dir),
+                                    lt.loaded_orders(spark, tables_dir))
 
 
 def late_arrivals_job(spark, tables_dir):

@@ -88,9 +88,10 @@ def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
         wt.write_load(rows, warehouse, name, load_id, replace_all)
 
     run_concurrently(*[lambda n=name: write_dimension(n) for name in STAR_TABLES[:-1]])
-    wt.write_load(tables["fact_sales"], warehouse, "fact_sales", load_id, replace_all)
-    # The flat copy comes from the same rows as the fact, after it.
-    wt.write_load(keyed_sales, warehouse, "sales_wide", load_id, replace_all)
+    # The fact and its flat copy come from the same rows, after every dimension.
+    run_concurrently(
+        lambda: wt.write_load(tables["fact_sales"], warehouse, "fact_sales", load_id, replace_all),
+        lambda: wt.write_load(keyed_sales, warehouse, "sales_wide", load_id, replace_all))
 
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -179,3 +180,54 @@ def create_warehouse(spark: SparkSession, warehouse: str, reset: bool = False) -
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def reconcile_load(spark: SparkSession, warehouse: str, held_order_ids: DataFrame,
+                   load_id: str = BATCH_LOAD_ID) -> DataFrame:
+    """Lines and units of a stored load by outcome; all five outcomes present.
+
+    Reads what the load staged: every data line with its reject reason, the
+    valid lines with their match flag, and the kept sales.  A kept sale whose
+    order id is in ``held_order_ids`` counts as already loaded.  Tagged rows
+    of the three tables are counted in one aggregation.
+    """
+    base = f"{warehouse.rstrip('/')}/_staging/{load_id}"
+    records = spark.read.parquet(f"{base}/feed_records")
+    flagged = spark.read.parquet(f"{base}/matched_transactions")
+    kept = spark.read.parquet(f"{base}/sales")
+    held = held_order_ids.select("order_id").withColumn("_held", F.lit(True))
+    tagged = (records.where(F.col("reject_reason").isNotNull())
+              .select(F.lit("rejected").alias("tag"), "quantity")
+              .unionByName(flagged.select(
+                  F.when(F.col("matched"), "matched").otherwise("unmatched").alias("tag"),
+                  "quantity"))
+              .unionByName(kept.join(held, "order_id", "left").select(
+                  F.when(F.col("_held"), "already_loaded").otherwise("loaded").alias("tag"),
+                  "quantity")))
+    per_tag = tagged.groupBy("tag").agg(F.count(F.lit(1)).alias("n"),
+                                        F.sum("quantity").cast("bigint").alias("units"))
+    wide = per_tag.groupBy().pivot("tag", ["rejected", "unmatched", "matched",
+                                           "already_loaded", "loaded"]).agg(
+        F.first("n").alias("n"), F.first("units").alias("units"))
+
+    def n(tag: str):
+        return F.coalesce(F.col(f"{tag}_n"), F.lit(0)).cast("bigint")
+
+    def units(tag: str):
+        return F.col(f"{tag}_units")
+
+    kept_n = n("already_loaded") + n("loaded")
+    kept_units = F.coalesce(units("already_loaded"), F.lit(0)) + F.coalesce(units("loaded"), F.lit(0))
+    dup_n = n("matched") - kept_n
+    dup_units = F.when(dup_n > 0, F.coalesce(units("matched"), F.lit(0)) - kept_units)
+    def outcome(name: str, lines, total_units):
+        return F.struct(F.lit(name).alias("outcome"), lines.alias("n_lines"),
+                        total_units.cast("bigint").alias("total_units"))
+
+    rows = F.array(
+        outcome("rejected", n("rejected"), units("rejected")),
+        outcome("unmatched", n("unmatched"), units("unmatched")),
+        outcome("duplicate", dup_n, dup_units),
+        outcome("already_loaded", n("already_loaded"), units("already_loaded")),
+        outcome("loaded", n("loaded"), units("loaded")))
+    return wide.select(F.inline(rows))

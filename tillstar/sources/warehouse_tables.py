@@ -73,3 +73,28 @@ def write_staging(df: DataFrame, warehouse: str, name: str, load_id: str) -> Dat
     path = f"{warehouse.rstrip('/')}/_staging/{load_id}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def drop_column(spark: SparkSession, location: str, column: str, scratch: str,
+                partition_by: list[str] | None = None) -> DataFrame:
+    """Rewrite the Parquet table at ``location`` without ``column``.
+
+    Parquet tables have no ``ALTER TABLE DROP COLUMN``, so the table is copied
+    without the column to ``scratch`` (a fresh folder of this run) and then
+    written back over ``location``; reading the copy, not the table being
+    replaced, keeps the rewrite safe.  Returns the rewritten table.
+    """
+    table = spark.read.parquet(location)
+    if column not in table.columns:
+        return table
+    trimmed = table.drop(column)
+    writer = trimmed.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(scratch)
+    copy = spark.read.parquet(scratch)
+    out = copy.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        out = out.partitionBy(*partition_by)
+    out.parquet(location)
+    return spark.read.parquet(location)
