@@ -13,13 +13,12 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from tillstar.operators import audit, enrich, master, orders, validate
 from tillstar.plans import approx, profiles, reports, warehouse
 from tillstar.session import new_scratch_dir, scratch_path
 from tillstar.sources import line_tables as lt
-from tillstar.sources import warehouse_tables as wt
 
 _MANIFEST = "_load_manifest"
 

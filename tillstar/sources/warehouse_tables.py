@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from tillstar.schemas import SIDE_SCHEMAS, STAR_PARTITIONS, STAR_SCHEMAS
 

@@ -37,13 +37,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from tillstar.functions.calendar import lag_minutes
 from tillstar.operators import enrich, orders, validate
 from tillstar.operators.keys import with_keys
 from tillstar.operators.master import first_per_key
-from tillstar.plans.warehouse import write_star
+from tillstar.plans.warehouse import read_star, write_star
 from tillstar.schemas import ARRIVAL_ORDER, MASTER_COLUMNS
 from tillstar.sources import delivered_files
 
@@ -96,8 +96,16 @@ class FeedStream:
         (df.write.mode("overwrite").options(**(options or {}))
          .format(fmt).save(self._batch_path(name, batch_id)))
 
+    def _staging_path(self, name: str, batch_id: int) -> str:
+        """Staging folder of a batch step.
+
+        Two slots alternate, so staged data never outgrows two batches
+        however long the stream runs; a retried batch stages afresh.
+        """
+        return f"{self.output.rstrip('/')}/_staging/slot={batch_id % 2}/{name}"
+
     def _stage(self, df: DataFrame, name: str, batch_id: int) -> DataFrame:
-        path = f"{self.output.rstrip('/')}/_staging/batch_id={batch_id}/{name}"
+        path = self._staging_path(name, batch_id)
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -171,7 +179,7 @@ class FeedStream:
         if "warehouse" in sinks:
             location = self.warehouse_location()
             write_star(with_keys(kept), location, f"{self.name}-{batch_id:08d}",
-                       replace_all=False, existing=_stored_star(self.spark, location))
+                       replace_all=False, existing=read_star(self.spark, location))
         if "load_metrics" in sinks:
             self._write(batch_metrics(files, records, flagged, kept), "load_metrics", batch_id)
         for name, delta in aggregate_deltas(kept).items():
@@ -190,8 +198,7 @@ class FeedStream:
             return self.spark.read.parquet(self._master_state[1])
         master_records = validate.validate_master_records(lines)
         staged = self._stage(first_valid_master(master_records), "master", batch_id)
-        self._master_state = (signature,
-                              f"{self.output.rstrip('/')}/_staging/batch_id={batch_id}/master")
+        self._master_state = (signature, self._staging_path("master", batch_id))
         return staged
 
     def _keep_new_orders(self, enriched: DataFrame, history_table: str,
@@ -218,11 +225,6 @@ class FeedStream:
         self._write(kept, "refresh_kept", batch_id)
 
 
-def _stored_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
-    from tillstar.plans.warehouse import read_star
-    return read_star(spark, warehouse)
-
-
 def first_valid_master(master_records: DataFrame) -> DataFrame:
     """First valid master row per product with the time it was delivered."""
     valid = master_records.where(F.col("reject_reason").isNull())
