@@ -2,7 +2,7 @@
 
 ``tillstar/plans/sql/delivered_sales.sql`` holds the shared steps from the
 delivered lines to the sales as a WITH clause; each ``<query>.sql`` beside
-a query's code (``plans/sql``, ``streaming/sql``) continues that clause with
+a query's code (``plans/sql``, ``streaming/sql``, ``sources/sql``) continues that clause with
 the query's own SELECT, or with further common table expressions when it
 starts with a comma.  The tables are
 expected as views named ``pos_feed``, ``product_master`` and
@@ -16,6 +16,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 STREAM_SQL_DIR = Path(__file__).parent / "streaming" / "sql"
+SOURCE_SQL_DIR = Path(__file__).parent / "sources" / "sql"
 SHARED_STEPS = "delivered_sales"
 
 
@@ -30,7 +31,7 @@ def oracle_statement(path: Path) -> str:
 
 
 def _load() -> dict[str, str]:
-    paths = [*SQL_DIR.glob("*.sql"), *STREAM_SQL_DIR.glob("*.sql")]
+    paths = [*SQL_DIR.glob("*.sql"), *STREAM_SQL_DIR.glob("*.sql"), *SOURCE_SQL_DIR.glob("*.sql")]
     return {p.stem: oracle_statement(p) for p in sorted(paths) if p.stem != SHARED_STEPS}
 
 

@@ -199,6 +199,13 @@ def load_warehouse_incremental_job(spark, tables_dir):
         held_order_ids=lt.loaded_orders(spark, tables_dir))
 
 
+def write_enriched_files_job(spark, tables_dir):
+    """Write the enriched transactions as CSV files into a fresh folder; returns the lines."""
+    from tillstar.sources.enriched_files import write_enriched_files
+    folder = new_scratch_dir(spark, "enriched")
+    return write_enriched_files(enriched(spark, tables_dir), f"{folder}/out")
+
+
 def create_warehouse_job(spark, tables_dir):
     return warehouse.create_warehouse(spark, new_scratch_dir(spark, "warehouse"), reset=True)
 
