@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.calendar import lag_minutes
@@ -23,31 +23,50 @@ def late_arrivals(valid_tx: DataFrame) -> DataFrame:
 def file_contents(feed_lines: DataFrame) -> DataFrame:
     """Per delivered file: arrival, number of data lines and a content fingerprint.
 
-    The fingerprint is SHA-256 over the file's lines after the header, in
-    line order and separated by line breaks (which a line never holds).
-    Lines are gathered per file only, the unit of delivery.
+    The fingerprint is two sums of 31-bit hashes of (line number, line) over
+    the lines after the header: it depends on the lines and their order, and
+    sums combine per task before the shuffle, so no file's lines are ever
+    gathered in one place.
     """
     body = feed_lines.where(F.col("line_no") > 1)
-    per_file = body.groupBy("source_file").agg(
+    bound = F.lit(2**31)
+    return body.groupBy("source_file").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("n_lines"),
-        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("_lines"))
-    text = F.concat_ws("\n", F.transform("_lines", lambda x: x["line"]))
-    return per_file.select("source_file", "received_at", "n_lines",
-                           F.sha2(text, 256).alias("fingerprint"))
+        F.sum(F.pmod(F.xxhash64("line_no", "line"), bound)).alias("_h1"),
+        F.sum(F.pmod(F.hash("line_no", "line"), bound)).alias("_h2"))
 
 
 def redelivered_files(feed_lines: DataFrame) -> DataFrame:
-    """Files whose data lines repeat an earlier delivered file exactly."""
+    """Files whose data lines repeat an earlier delivered file exactly.
+
+    Files with equal fingerprints are candidates; the earliest file of each
+    fingerprint is found by a grouped ``min_by`` (combined per task, so even
+    a content shared by a large share of all files never gathers in one
+    task).  Each candidate is then compared line by line with that earliest
+    file, so a fingerprint collision never reports a file.
+    """
     files = file_contents(feed_lines)
-    w = Window.partitionBy("fingerprint", "n_lines").orderBy("received_at", "source_file")
-    first = F.first(F.struct("source_file", "received_at")).over(w)
-    ranked = files.withColumn("_orig", first).withColumn("_rank", F.row_number().over(w))
-    return ranked.where(F.col("_rank") > 1).select(
-        "source_file", "received_at",
-        F.col("_orig.source_file").alias("original_file"),
-        F.col("_orig.received_at").alias("original_received_at"),
-        "n_lines")
+    key = ["n_lines", "_h1", "_h2"]
+    first = files.groupBy(*key).agg(
+        F.min_by(F.struct("source_file", "received_at"),
+                 F.struct("received_at", "source_file")).alias("_orig"))
+    candidates = (files.join(first, key)
+                  .where(F.col("source_file") != F.col("_orig.source_file"))
+                  .select("source_file", "received_at", "n_lines",
+                          F.col("_orig.source_file").alias("original_file"),
+                          F.col("_orig.received_at").alias("original_received_at")))
+    body = feed_lines.where(F.col("line_no") > 1).select("source_file", "line_no", "line")
+    copy = body.join(candidates.select("source_file", "original_file"), "source_file")
+    original = body.select(F.col("source_file").alias("original_file"), "line_no",
+                           F.col("line").alias("_original_line"))
+    equal = (copy.join(original, ["original_file", "line_no"])
+             .where(F.col("line") == F.col("_original_line"))
+             .groupBy("source_file").agg(F.count(F.lit(1)).alias("_equal")))
+    return (candidates.join(equal, "source_file")
+            .where(F.col("_equal") == F.col("n_lines"))
+            .select("source_file", "received_at", "original_file", "original_received_at",
+                    "n_lines"))
 
 
 def customer_name_history(sales: DataFrame) -> DataFrame:
