@@ -28,7 +28,8 @@ def canonical(value):
             return "nan"
         return float(f"{value:.9g}")
     if isinstance(value, Decimal):
-        return float(f"{float(value):.15g}") if value != value.to_integral_value() or True else value
+        # Exact decimals of either engine compare as numbers, whatever their scale.
+        return float(f"{float(value):.15g}")
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
