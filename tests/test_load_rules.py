@@ -79,3 +79,13 @@ def test_duplicate_orders_report(spark):
            .collect()}
     assert sorted(dup) == [2, 4]
     assert dup[2]["n_versions"] == 2 and dup[2]["first_line_no"] == 3
+
+
+def test_master_price_history(spark):
+    _, mast, _, _ = load(spark)
+    history = master.master_price_history(validate.validate_master_records(mast))
+    got = {(r["product_id"], r["unit_price"]): (r["n_lines"], r["in_use"]) for r in history.collect()}
+    assert got[(1, Decimal("100.00"))] == (1, True)
+    assert got[(1, Decimal("150.00"))] == (1, False)
+    assert got[(2, Decimal("2.50"))] == (1, True) and got[(2, Decimal("9.99"))] == (1, False)
+    assert (6, Decimal("12.00")) in got and got[(6, Decimal("12.00"))][1] is True

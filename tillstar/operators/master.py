@@ -50,3 +50,23 @@ def master_key_conflicts(master_records: DataFrame) -> DataFrame:
         F.max("unit_price").alias("max_price"),
     )
     return grouped.where(F.col("n_versions") >= 2)
+
+
+def master_price_history(master_records: DataFrame) -> DataFrame:
+    """Every distinct valid price of each product, when it first arrived, and
+    whether it is the price the warehouse uses (the first valid row's).
+
+    Used to audit price changes delivered in later master files, which the
+    warehouse deliberately does not apply to its products.
+    """
+    valid = master_records.where(F.col("reject_reason").isNull())
+    per_price = valid.groupBy("product_id", "unit_price").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min_by(F.struct("received_at", "source_file", "line_no"), arrival_key()).alias("_first"))
+    current = current_master(master_records).select(
+        "product_id", F.col("unit_price").alias("_current_price"))
+    return (per_price.join(current, "product_id")
+            .select("product_id", "unit_price", "n_lines",
+                    F.col("_first.received_at").alias("first_received_at"),
+                    F.col("_first.source_file").alias("first_source_file"),
+                    (F.col("unit_price") == F.col("_current_price")).alias("in_use")))

@@ -135,6 +135,10 @@ def master_key_conflicts_job(spark, tables_dir):
     return master.master_key_conflicts(master_records(spark, tables_dir))
 
 
+def master_price_history_job(spark, tables_dir):
+    return master.master_price_history(master_records(spark, tables_dir))
+
+
 def enrich_transactions_job(spark, tables_dir):
     return enriched(spark, tables_dir)
 
