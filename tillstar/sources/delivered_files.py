@@ -33,17 +33,20 @@ def read_files(spark: SparkSession, folder: str, pattern: str = DELIVERED_PATTER
 
 
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int = 100,
-                 pattern: str = DELIVERED_PATTERN) -> DataFrame:
+                 pattern: str = DELIVERED_PATTERN, max_file_age: str = "7d") -> DataFrame:
     """Streaming DataFrame of newly arrived files, oldest first, bounded per batch.
 
     Files are taken in order of modification time; each is taken once, and
-    the checkpoint of the consuming query records which.
+    the checkpoint of the consuming query records which.  File names older
+    than ``max_file_age`` before the newest file taken are forgotten, which
+    bounds the source's memory; because files are taken oldest first, no
+    file still waiting is ever that old.
     """
     files = (spark.readStream.schema(TEXT_FILE_SCHEMA).format("text")
              .option("wholetext", "true")
              .option("pathGlobFilter", pattern)
              .option("maxFilesPerTrigger", max_files_per_batch)
-             .option("maxFileAge", "36500d")
+             .option("maxFileAge", max_file_age)
              .load(folder))
     return _file_columns(files)
 
