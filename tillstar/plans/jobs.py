@@ -31,8 +31,20 @@ def master_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lt.product_master(spark, tables_dir)
 
 
+def staged(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """An intermediate table that the batch load of ``tables_dir`` wrote once.
+
+    Record-level jobs read the parsed lines from here: parsing is the costly
+    step, and reading the parsed table keeps Catalyst from evaluating the
+    parse twice (once inside a pushed-down validity filter, once for the
+    columns).
+    """
+    location = warehouse_of(spark, tables_dir)
+    return spark.read.parquet(f"{location}/_staging/{warehouse.BATCH_LOAD_ID}/{name}")
+
+
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate.parse_feed_records(feed(spark, tables_dir))
+    return staged(spark, tables_dir, "feed_records").select(*validate.FEED_RECORD_COLUMNS)
 
 
 def valid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +52,7 @@ def valid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate.validate_master_records(master_lines(spark, tables_dir))
+    return staged(spark, tables_dir, "master_records").select(*validate.MASTER_RECORD_COLUMNS)
 
 
 def current_master_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,8 +127,13 @@ def parse_feed_records_job(spark, tables_dir):
     return feed_records(spark, tables_dir)
 
 
+def _rejects(spark, tables_dir, name: str) -> DataFrame:
+    return (staged(spark, tables_dir, name).where(F.col("reject_reason").isNotNull())
+            .select("source_file", "line_no", "received_at", "line", "reject_reason"))
+
+
 def feed_rejects_job(spark, tables_dir):
-    return validate.feed_rejects(feed(spark, tables_dir))
+    return _rejects(spark, tables_dir, "feed_records")
 
 
 def validate_master_records_job(spark, tables_dir):
@@ -124,7 +141,7 @@ def validate_master_records_job(spark, tables_dir):
 
 
 def master_rejects_job(spark, tables_dir):
-    return validate.master_rejects(master_lines(spark, tables_dir))
+    return _rejects(spark, tables_dir, "master_records")
 
 
 def current_master_job(spark, tables_dir):
