@@ -89,3 +89,27 @@ def test_master_price_history(spark):
     assert got[(1, Decimal("150.00"))] == (1, False)
     assert got[(2, Decimal("2.50"))] == (1, True) and got[(2, Decimal("9.99"))] == (1, False)
     assert (6, Decimal("12.00")) in got and got[(6, Decimal("12.00"))][1] is True
+
+
+def test_enriched_lines_read_back_to_the_same_values(spark):
+    from tillstar.functions.csv_fields import split_fields
+    from tillstar.functions.parsing import parse_int, parse_long, parse_order_ts, parse_price
+    from tillstar.sources.enriched_files import enriched_lines
+    _, _, records, current = load(spark)
+    enriched = enrich.enrich_transactions(validate.valid_transactions(records), current)
+    f = split_fields(F.col("line"))
+
+    def text(i):
+        return F.when(f[i] != "", f[i])
+    back = enriched_lines(enriched).select(
+        "source_file", "line_no", parse_long(f[0]).alias("order_id"),
+        parse_order_ts(f[1]).alias("order_ts"), parse_long(f[2]).alias("product_id"),
+        parse_long(f[3]).alias("customer_id"), text(4).alias("customer_name"),
+        text(5).alias("gender"), parse_int(f[6]).alias("quantity"),
+        text(7).alias("product_name"), parse_price(f[8]).alias("unit_price"),
+        parse_long(f[9]).alias("supplier_id"), text(10).alias("supplier_name"),
+        parse_long(f[11]).alias("store_id"), text(12).alias("store_name"))
+    want = enriched.drop("received_at").select(*back.columns)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    quoted = [r["line"] for r in enriched_lines(enriched).collect() if "Monitor" in r["line"]]
+    assert quoted and '"Monitor, 27in"' in quoted[0]
