@@ -16,9 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from tillstar.operators import audit, enrich, master, orders, validate
+from tillstar.operators.star import DIMENSION_COLUMNS, FACT_COLUMNS
 from tillstar.plans import approx, profiles, reports, warehouse
 from tillstar.session import new_scratch_dir, scratch_path
 from tillstar.sources import line_tables as lt
+from tillstar.sources.enriched_files import write_enriched_files
 
 _MANIFEST = "_load_manifest"
 
@@ -222,7 +224,6 @@ def load_warehouse_incremental_job(spark, tables_dir):
 
 def write_enriched_files_job(spark, tables_dir):
     """Write the enriched transactions as CSV files into a fresh folder; returns the lines."""
-    from tillstar.sources.enriched_files import write_enriched_files
     folder = new_scratch_dir(spark, "enriched")
     return write_enriched_files(enriched(spark, tables_dir), f"{folder}/out")
 
@@ -237,7 +238,6 @@ def sales_wide_job(spark, tables_dir):
 
 def _dimension_with_counts(spark, tables_dir, name: str) -> DataFrame:
     """A stored dimension with ``n_sales``, the stored sales carrying each row."""
-    from tillstar.operators.star import DIMENSION_COLUMNS
     tables = star(spark, tables_dir)
     key = DIMENSION_COLUMNS[name][0]
     counts = tables["fact_sales"].groupBy(key).agg(F.count(F.lit(1)).alias("n_sales"))
@@ -266,13 +266,11 @@ def dim_date_job(spark, tables_dir):
 
 
 def fact_sales_job(spark, tables_dir):
-    from tillstar.operators.star import FACT_COLUMNS
     return star(spark, tables_dir)["fact_sales"].select(*FACT_COLUMNS)
 
 
 def surrogate_keys_job(spark, tables_dir):
     """Every stored dimension row with its table name, key and attribute tuple as JSON."""
-    from tillstar.operators.star import DIMENSION_COLUMNS
     tables = star(spark, tables_dir)
     parts = [tables[name].select(F.lit(name).alias("dimension"),
                                  F.col(cols[0]).alias("surrogate_key"),
