@@ -10,8 +10,6 @@ from pyspark.sql import Window
 
 from tillstar.llm.storage import release, stage
 
-FIRST_HUBS = 16
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node: columns (node, component).
@@ -48,29 +46,33 @@ def link_buckets(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -
     """Components of the nodes that share a bucket and pass an exact test.
 
     ``members`` has distinct rows (bucket, node); ``linked`` takes pairs (a, b) and
-    returns those that are linked. A bucket is never expanded into all its pairs:
-    every node is first tested against one hub, the smallest node it shares a bucket
-    with. Only buckets that still span several components go on, each time with twice
-    as many hubs, until every pair across components of a bucket has been tested.
+    returns those that are linked. A bucket is never expanded into all its pairs: its
+    members are tested against hubs, the nodes that share buckets with most others, such
+    as the original among edited copies. First every node meets its best hub; then only
+    buckets that still span several components go on, each time with twice as many hubs,
+    until every pair across components of a bucket has been tested.
     Returns (node, component) for nodes with a link.
     """
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"))
-    pairs = (members.join(hubs, "bucket").where("node <> hub")
-             .groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b")))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    weights = members.join(sizes, "bucket").groupBy("node").agg(F.struct(F.sum("n"), "node").alias("weight"))
+    members = stage(members.join(weights, "node"))
+    hubs = members.groupBy("bucket").agg(F.max("weight").alias("hub"))
+    pairs = (members.join(hubs, "bucket").where("weight <> hub")
+             .groupBy(F.col("node").alias("a")).agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b")))
     links = stage(linked(pairs))
     components = stage(connected_components(links))
-    first, n_hubs = 0, FIRST_HUBS
+    first, n_hubs = 0, 1
     while True:
         labelled = members.join(components, "node", "left").select(
-            "bucket", "node", F.coalesce("component", "node").alias("component"))
+            "bucket", "node", "weight", F.coalesce("component", "node").alias("component"))
         open_buckets = (labelled.groupBy("bucket")
                         .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
                         .where((F.col("lo") != F.col("hi")) & (F.col("n") > first)).select("bucket"))
         rest = stage(labelled.join(open_buckets, "bucket"))
         if rest.isEmpty():
-            release(rest)
+            release(rest, members, links)
             return components
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight")))
         hubs = (rest.withColumn("rank", rank).where(F.col("rank") <= first + n_hubs).where(F.col("rank") > first)
                 .select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b")))
         pairs = (rest.join(hubs, "bucket").where("component <> of_b")

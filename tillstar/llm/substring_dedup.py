@@ -35,7 +35,7 @@ class Runs:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int) -> None:
         self.hash, self.length = th.RangeHash(data), length
-        spread = 1 << max(0, (length // 3).bit_length() - 1)
+        spread = 1 << max(0, (length // 6).bit_length() - 1)
         self.part = length - spread + 1
         n = len(data) - length + 1
         self.lo = self.hi = self.row = np.zeros(0, dtype=np.int64)
@@ -110,8 +110,8 @@ def repeated_windows(rows: DataFrame, length: int, keep_first: bool) -> DataFram
 
     runs = _scan(rows, length, whole_runs, "group long, row long, lo long, hi long").join(
         equal.withColumnRenamed("anchor", "group"), "group")
-    windows = stage(_scan(rows, length, single_windows, "group long, row long, lo long"))
-    repeated = windows.groupBy("group").count().where("count > 1").select("group")
+    windows = _scan(rows, length, single_windows, "group long, row long, lo long")
+    repeated = stage(windows.groupBy("group").count().where("count > 1").select("group"))
     windows = windows.join(repeated, "group").withColumn("hi", F.col("lo") + 1)
     found = runs.unionByName(windows)
     if keep_first:
