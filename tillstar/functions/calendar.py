@@ -28,11 +28,16 @@ def date_parts(ts: Column) -> dict[str, Column]:
 
 
 def minute_key(ts: Column) -> Column:
-    """Exact minute key ``yyyyMMddHHmm`` as bigint: distinct per minute, stable."""
-    return F.date_format(ts, "yyyyMMddHHmm").cast("bigint")
+    """Exact minute key ``yyyyMMddHHmm`` as bigint: distinct per minute in any session zone."""
+    key = F.year(ts).cast("bigint")
+    for part in (F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts)):
+        key = key * 100 + part
+    return key
 
 
 def lag_minutes(received_at: Column, order_ts: Column) -> Column:
     """Whole minutes (rounded down) from a wall-clock sale time read as UTC to arrival."""
-    seconds = F.unix_timestamp(received_at) - F.unix_timestamp(order_ts)
+    ordered = (F.unix_date(order_ts.cast("date")).cast("bigint") * 86400
+               + F.hour(order_ts) * 3600 + F.minute(order_ts) * 60 + F.second(order_ts))
+    seconds = F.unix_timestamp(received_at) - ordered
     return F.floor(seconds / 60).cast("bigint")

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 # One CSV field and its terminating comma, matched against the line with a
 # comma appended: a quoted field (doubled quotes inside) directly followed by
 # the separator, or else an unquoted run of non-commas.  Every match consumes
-# one separator, so empty fields are found at any position.
-FIELD_PATTERN = r'("(?:[^"]|"")*"|[^,]*),'
-QUOTED_FIELD = r'^"(?:[^"]|"")*"$'
+# one separator, so empty fields are found at any position.  The possessive
+# repeats keep the matcher's stack flat, however long a field is.
+FIELD_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*),'
+QUOTED_FIELD = r'\A"(?:[^"]++|"")*+"\z'
 
 # Characters removed around a field before it is typed.
 BLANKS = " \t"

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.csv_fields import trim_blanks
 
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"\A-?[0-9]+\z"
 # MM/dd/yy HH:mm with two-digit parts; the year means 20yy.
-ORDER_TS_TEXT = r"^([0-9]{2})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})$"
+ORDER_TS_TEXT = r"\A([0-9]{2})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 # Up to eight digits, an optional point with at most two decimals, optional sign.
-PRICE_TEXT = r"^[+-]?[0-9]{1,8}(\.[0-9]{0,2})?$"
+PRICE_TEXT = r"\A[+-]?[0-9]{1,8}(\.[0-9]{0,2})?\z"
 
 
 def parse_long(text: Column) -> Column:
@@ -54,5 +54,7 @@ def empty_to_null(text: Column) -> Column:
 
 
 def format_order_ts(ts: Column) -> Column:
-    """timestamp_ntz back to ``MM/dd/yy HH:mm``."""
-    return F.date_format(ts, "MM/dd/yy HH:mm")
+    """timestamp_ntz back to ``MM/dd/yy HH:mm``, independent of the session zone."""
+    text = F.format_string("%02d/%02d/%02d %02d:%02d", F.month(ts), F.dayofmonth(ts),
+                           F.year(ts) % 100, F.hour(ts), F.minute(ts))
+    return F.when(ts.isNotNull(), text)

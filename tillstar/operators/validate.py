@@ -34,6 +34,11 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return expr.otherwise(F.lit(None).cast("string"))
 
 
+def _within(name: str, limit: int) -> Column:
+    """The text unless it is longer than ``limit``: a failed field is null."""
+    return F.when(F.length(name) <= limit, F.col(name))
+
+
 def type_feed_fields(split: DataFrame) -> DataFrame:
     """Typed transaction columns and reject_reason from split lines (f0..f6, n_fields)."""
     t = {i: trim_blanks(F.col(f"f{i}")) for i in range(7)}
@@ -58,7 +63,9 @@ def type_feed_fields(split: DataFrame) -> DataFrame:
         (F.coalesce(F.length("customer_name"), F.lit(0)) > MAX_NAME_CHARS, "name_too_long"),
         (F.coalesce(F.length("gender"), F.lit(0)) > MAX_GENDER_CHARS, "gender_too_long"),
     ])
-    return typed.withColumn("reject_reason", reason)
+    return typed.withColumn("reject_reason", reason).withColumns({
+        "customer_name": _within("customer_name", MAX_NAME_CHARS),
+        "gender": _within("gender", MAX_GENDER_CHARS)})
 
 
 def feed_records_with_line(feed_lines: DataFrame) -> DataFrame:
@@ -110,7 +117,8 @@ def type_master_fields(split: DataFrame) -> DataFrame:
         (too_long("product_name") | too_long("supplier_name") | too_long("store_name"),
          "name_too_long"),
     ])
-    return typed.withColumn("reject_reason", reason)
+    return typed.withColumn("reject_reason", reason).withColumns(
+        {name: _within(name, MAX_NAME_CHARS) for name in ("product_name", "supplier_name", "store_name")})
 
 
 def master_records_with_line(master_lines: DataFrame) -> DataFrame:

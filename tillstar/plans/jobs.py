@@ -13,13 +13,13 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from tillstar.operators import audit, enrich, master, orders, validate
 from tillstar.operators.star import DIMENSION_COLUMNS, FACT_COLUMNS
 from tillstar.plans import approx, profiles, reports, warehouse
 from tillstar.session import new_scratch_dir, scratch_path
 from tillstar.sources import line_tables as lt
+from tillstar.sources import warehouse_tables as wt
 from tillstar.sources.enriched_files import write_enriched_files
 
 _MANIFEST = "_load_manifest"
@@ -33,20 +33,43 @@ def master_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lt.product_master(spark, tables_dir)
 
 
-def staged(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """An intermediate table that the batch load of ``tables_dir`` wrote once.
+def _signature(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """Changes whenever a file of the named tables is added, removed or replaced."""
+    files = [tuple(r) for name in names for r in
+             spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(lt.table_path(tables_dir, name)).select("path", "length", "modificationTime").collect()]
+    return hashlib.sha256(repr((tables_dir, sorted(files))).encode()).hexdigest()[:16]
 
-    Record-level jobs read the parsed lines from here: parsing is the costly
-    step, and reading the parsed table keeps Catalyst from evaluating the
-    parse twice (once inside a pushed-down validity filter, once for the
-    columns).
+
+def _records(spark: SparkSession, tables_dir: str, name: str, parse) -> DataFrame:
+    """The parsed lines of one delivered table, written once per state of the table.
+
+    Parsing is the costly step, and reading the written records keeps Catalyst
+    from evaluating the parse twice (once inside a pushed-down validity filter,
+    once for the columns).
     """
-    location = warehouse_of(spark, tables_dir)
-    return spark.read.parquet(f"{location}/_staging/{warehouse.BATCH_LOAD_ID}/{name}")
+    location = scratch_path(spark, "records", _signature(spark, tables_dir, name))
+    if wt.read_stored(spark, f"{location}/{_MANIFEST}") is None:
+        parse(lt.read_table(spark, tables_dir, name)).write.mode("overwrite").parquet(f"{location}/{name}")
+        _mark_complete(spark, location, tables_dir)
+    return spark.read.parquet(f"{location}/{name}")
+
+
+def _mark_complete(spark: SparkSession, location: str, tables_dir: str) -> None:
+    (spark.createDataFrame([(tables_dir,)], "tables_dir string")
+     .write.mode("overwrite").parquet(f"{location}/{_MANIFEST}"))
+
+
+def feed_records_with_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _records(spark, tables_dir, "pos_feed", validate.feed_records_with_line)
+
+
+def master_records_with_line(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _records(spark, tables_dir, "product_master", validate.master_records_with_line)
 
 
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged(spark, tables_dir, "feed_records").select(*validate.FEED_RECORD_COLUMNS)
+    return feed_records_with_line(spark, tables_dir).select(*validate.FEED_RECORD_COLUMNS)
 
 
 def valid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +77,7 @@ def valid_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def master_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staged(spark, tables_dir, "master_records").select(*validate.MASTER_RECORD_COLUMNS)
+    return master_records_with_line(spark, tables_dir).select(*validate.MASTER_RECORD_COLUMNS)
 
 
 def current_master_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -77,30 +100,17 @@ def sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- the stored warehouse -------------------------------------------------
 
-def _input_signature(spark: SparkSession, tables_dir: str) -> str:
-    files = []
-    for name in ("pos_feed", "product_master"):
-        files += sorted(spark.read.parquet(lt.table_path(tables_dir, name)).inputFiles())
-    return hashlib.sha256("\n".join([tables_dir, *files]).encode()).hexdigest()[:16]
-
-
 def warehouse_of(spark: SparkSession, tables_dir: str) -> str:
     """Location of the batch-loaded warehouse for ``tables_dir``, loading it if needed.
 
     A manifest written after the last table marks a complete load; without
     it (first use, or an interrupted load) the load runs again from scratch.
     """
-    location = scratch_path(spark, "warehouses", _input_signature(spark, tables_dir))
-    try:
-        if spark.read.parquet(f"{location}/{_MANIFEST}").where(
-                F.col("tables_dir") == tables_dir).count() == 1:
-            return location
-    except AnalysisException:
-        pass
-    warehouse.load_warehouse_batch(spark, feed(spark, tables_dir),
-                                   master_lines(spark, tables_dir), location)
-    (spark.createDataFrame([(tables_dir,)], "tables_dir string")
-     .write.mode("overwrite").parquet(f"{location}/{_MANIFEST}"))
+    location = scratch_path(spark, "warehouses", _signature(spark, tables_dir, "pos_feed", "product_master"))
+    if wt.read_stored(spark, f"{location}/{_MANIFEST}") is None:
+        warehouse.load_warehouse_batch(spark, feed(spark, tables_dir),
+                                       master_lines(spark, tables_dir), location)
+        _mark_complete(spark, location, tables_dir)
     return location
 
 
@@ -129,13 +139,13 @@ def parse_feed_records_job(spark, tables_dir):
     return feed_records(spark, tables_dir)
 
 
-def _rejects(spark, tables_dir, name: str) -> DataFrame:
-    return (staged(spark, tables_dir, name).where(F.col("reject_reason").isNotNull())
+def _rejects(records: DataFrame) -> DataFrame:
+    return (records.where(F.col("reject_reason").isNotNull())
             .select("source_file", "line_no", "received_at", "line", "reject_reason"))
 
 
 def feed_rejects_job(spark, tables_dir):
-    return _rejects(spark, tables_dir, "feed_records")
+    return _rejects(feed_records_with_line(spark, tables_dir))
 
 
 def validate_master_records_job(spark, tables_dir):
@@ -143,7 +153,7 @@ def validate_master_records_job(spark, tables_dir):
 
 
 def master_rejects_job(spark, tables_dir):
-    return _rejects(spark, tables_dir, "master_records")
+    return _rejects(master_records_with_line(spark, tables_dir))
 
 
 def current_master_job(spark, tables_dir):
@@ -292,7 +302,10 @@ def register_report_views_job(spark, tables_dir):
 
 def _on_wide(report):
     def job(spark, tables_dir):
-        return report(flat_sales(spark, tables_dir))
+        sales = report(flat_sales(spark, tables_dir))
+        if report.__name__ in reports.REPORT_VIEWS:
+            sales.createOrReplaceTempView(report.__name__)
+        return sales
     job.__name__ = f"{report.__name__}_job"
     job.__doc__ = report.__doc__
     return job

@@ -74,6 +74,9 @@ def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
     With ``existing`` stored tables, a dimension row is written only for a
     tuple (key and attributes) not stored by another load.
     """
+    spark = keyed_sales.sparkSession
+    if replace_all:
+        wt.forget_loads(spark, warehouse)
     tables = star.star_tables(keyed_sales)
 
     def write_dimension(name: str) -> None:
@@ -92,6 +95,7 @@ def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
     run_concurrently(
         lambda: wt.write_load(tables["fact_sales"], warehouse, "fact_sales", load_id, replace_all),
         lambda: wt.write_load(keyed_sales, warehouse, "sales_wide", load_id, replace_all))
+    wt.finish_load(spark, warehouse, load_id)
 
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -106,8 +110,8 @@ def sales_wide(spark: SparkSession, warehouse: str) -> DataFrame:
 def flat_sales(spark: SparkSession, warehouse: str) -> DataFrame:
     """The flat copy of the stored sales that reports scan (equal to :func:`sales_wide`).
 
-    Each load writes it from the rows its fact came from, right after the
-    fact; a load interrupted in between is completed when it is retried.
+    Each load writes it from the rows its fact came from; both are read once
+    the load has finished.
     Reports then read one table, pruned to the columns and years they use,
     instead of joining five dimensions every time.
     """

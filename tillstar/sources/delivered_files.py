@@ -17,6 +17,7 @@ from tillstar.schemas import TEXT_FILE_SCHEMA
 from tillstar.sources.line_tables import read_feed_lines, read_master_lines
 
 DELIVERED_PATTERN = "*.csv"
+NO_AGE_LIMIT = "36500d"
 
 
 def _file_columns(files: DataFrame) -> DataFrame:
@@ -33,20 +34,18 @@ def read_files(spark: SparkSession, folder: str, pattern: str = DELIVERED_PATTER
 
 
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int = 100,
-                 pattern: str = DELIVERED_PATTERN, max_file_age: str = "7d") -> DataFrame:
+                 pattern: str = DELIVERED_PATTERN) -> DataFrame:
     """Streaming DataFrame of newly arrived files, oldest first, bounded per batch.
 
-    Files are taken in order of modification time; each is taken once, and
-    the checkpoint of the consuming query records which.  File names older
-    than ``max_file_age`` before the newest file taken are forgotten, which
-    bounds the source's memory; because files are taken oldest first, no
-    file still waiting is ever that old.
+    Files are taken in order of modification time; each is taken once, and the
+    checkpoint of the consuming query records which.  A file is taken whatever its
+    age, so the record keeps every name: move finished files away from time to time.
     """
     files = (spark.readStream.schema(TEXT_FILE_SCHEMA).format("text")
              .option("wholetext", "true")
              .option("pathGlobFilter", pattern)
              .option("maxFilesPerTrigger", max_files_per_batch)
-             .option("maxFileAge", max_file_age)
+             .option("maxFileAge", NO_AGE_LIMIT)
              .load(folder))
     return _file_columns(files)
 

@@ -23,8 +23,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def pos_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "pos_feed")
+def pos_feed(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+    """Delivered transaction lines.
+
+    Parsing them is CPU-bound: ``partitions`` deals a table that lies in few
+    Parquet row groups out to more tasks.
+    """
+    lines = read_table(spark, tables_dir, "pos_feed")
+    return lines.repartition(partitions) if partitions else lines
 
 
 def product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,19 +41,6 @@ def loaded_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "loaded_orders")
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread lines over all cores when the scan yields fewer splits than cores.
-
-    Parsing is CPU-bound.  Large inputs arrive in many splits and are left
-    as they are; a small input in a single Parquet row group would otherwise
-    be parsed by one task.  The round-robin exchange cannot be skewed.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores)
-    return lines
-
-
 def data_lines(lines: DataFrame) -> DataFrame:
     """Data lines of delivered files: not the header line 1, not blank."""
     return lines.where((F.col("line_no") > 1) & ~is_blank(F.col("line")))
@@ -61,7 +54,7 @@ def split_lines(lines: DataFrame, with_count: bool = False) -> DataFrame:
     The raw ``line`` is kept for quarantine tables.
     """
     fields = split_fields(F.col("line"))
-    data = spread(data_lines(lines)).select("source_file", "line_no", "received_at", "line",
+    data = data_lines(lines).select("source_file", "line_no", "received_at", "line",
                                             fields.alias("_fields"))
     cols = [F.col("source_file"), F.col("line_no"), F.col("received_at"), F.col("line")]
     if with_count:

@@ -15,6 +15,8 @@ from pyspark.errors import AnalysisException
 
 from tillstar.schemas import SIDE_SCHEMAS, STAR_PARTITIONS, STAR_SCHEMAS
 
+FINISHED_LOADS = "_finished_loads"
+FINISHED_SCHEMA = "load_id string"
 ALL_SCHEMAS = {**STAR_SCHEMAS, **SIDE_SCHEMAS}
 
 
@@ -33,13 +35,49 @@ def partitions_of(name: str) -> list[str]:
     return STAR_PARTITIONS.get(name, ["load_id"])
 
 
+def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other failure is raised: a history that cannot be read is not an empty one.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        # The second one means a folder without any data file: its first write never finished.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def finish_load(spark: SparkSession, warehouse: str, load_id: str) -> None:
+    """Record that the last table of a load was written; only then are its rows read."""
+    (spark.createDataFrame([(load_id,)], FINISHED_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(table_location(warehouse, FINISHED_LOADS)))
+
+
+def forget_loads(spark: SparkSession, warehouse: str) -> None:
+    """Start a full reload: no load counts as finished until it ends."""
+    (spark.createDataFrame([], FINISHED_SCHEMA)
+     .write.mode("overwrite").parquet(table_location(warehouse, FINISHED_LOADS)))
+
+
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """A stored table with its declared schema; empty when nothing is stored yet."""
+    """A stored table with its declared schema; empty when nothing is stored yet.
+
+    Of the star and its flat copy only finished loads are read, so a load that
+    was interrupted between two tables shows in none of them.
+    """
     schema = ALL_SCHEMAS[name]
-    try:
-        return spark.read.schema(schema).parquet(table_location(warehouse, name))
-    except AnalysisException:
+    table = read_stored(spark, table_location(warehouse, name), schema)
+    if table is None:
         return spark.createDataFrame([], schema)
+    if name not in (*STAR_SCHEMAS, "sales_wide"):
+        return table
+    finished = read_stored(spark, table_location(warehouse, FINISHED_LOADS), FINISHED_SCHEMA)
+    if finished is None:
+        return table.limit(0)
+    return table.join(finished, "load_id", "left_semi").select(*table.columns)
 
 
 def write_load(df: DataFrame, warehouse: str, name: str, load_id: str,

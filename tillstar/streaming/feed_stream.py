@@ -10,9 +10,8 @@ each file exactly one effect, across stops and restarts.
 
 State across batches lives in written tables, not in executor memory: the
 order ids kept so far are the ``kept_orders`` table, so a repeat is dropped
-however late it arrives and no watermark applies.  The batch's order ids
-(bounded by the batch limit) are broadcast to probe that history, when their
-count is under ``broadcast_limit``; beyond it a shuffled anti-join is used.
+however late it arrives and no watermark applies.  Ids in the stored fact and
+among the retried orders count as kept too.
 
 Outputs (``sinks``), each below ``output``:
   intake               typed records of every data line
@@ -37,7 +36,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.errors import AnalysisException
 
 from tillstar.functions.calendar import lag_minutes
 from tillstar.operators import enrich, orders, validate
@@ -46,6 +44,7 @@ from tillstar.operators.master import first_per_key
 from tillstar.plans.warehouse import read_star, write_star
 from tillstar.schemas import ARRIVAL_ORDER, MASTER_COLUMNS
 from tillstar.sources import delivered_files
+from tillstar.sources.warehouse_tables import read_stored
 
 ALL_SINKS = frozenset({
     "intake", "feed_rejects", "unmatched", "enriched_csv", "kept_orders", "warehouse",
@@ -80,7 +79,6 @@ class FeedStream:
     max_files_per_batch: int = 100
     sinks: frozenset = ALL_SINKS
     name: str = "stream"
-    broadcast_limit: int = 2_000_000
     warehouse: str | None = None
     _master_state: tuple = ()
 
@@ -111,9 +109,8 @@ class FeedStream:
 
     def _history(self, name: str, batch_id: int, columns: list[str]) -> DataFrame | None:
         """Rows that earlier batches wrote to ``name`` (never this batch's own)."""
-        try:
-            df = self.spark.read.parquet(self.table(name))
-        except AnalysisException:
+        df = read_stored(self.spark, self.table(name))
+        if df is None:
             return None
         return df.where(F.col("batch_id") != batch_id).select(*columns)
 
@@ -178,7 +175,7 @@ class FeedStream:
         self._write(kept, "kept_orders", batch_id)
         if "warehouse" in sinks:
             location = self.warehouse_location()
-            write_star(with_keys(kept), location, f"{self.name}-{batch_id:08d}",
+            write_star(with_keys(kept), location, self._load_id(batch_id),
                        replace_all=False, existing=read_star(self.spark, location))
         if "load_metrics" in sinks:
             self._write(batch_metrics(files, records, flagged, kept), "load_metrics", batch_id)
@@ -203,18 +200,27 @@ class FeedStream:
 
     def _keep_new_orders(self, enriched: DataFrame, history_table: str,
                          batch_id: int) -> DataFrame:
-        """First row per order id in this batch, unless an earlier batch kept the id."""
+        """First row per order id in this batch, unless the id is already held.
+
+        Ids are held by earlier batches, by retried orders and, when the stream
+        loads a warehouse, by its stored fact.
+        """
         first = first_per_key(enriched, "order_id", [F.col(c).asc() for c in ARRIVAL_ORDER])
         sales = orders.add_sale_attributes(first)
-        history = self._history(history_table, batch_id, ["order_id"])
-        if history is None:
-            return sales
-        ids = sales.select("order_id")
-        if ids.count() <= self.broadcast_limit:
-            seen = history.join(F.broadcast(ids), "order_id", "left_semi")
-        else:
-            seen = history
-        return sales.join(seen, "order_id", "left_anti")
+        held = [self._history(history_table, batch_id, ["order_id"]),
+                read_stored(self.spark, self.table("retried_orders"))]
+        if "warehouse" in self.sinks:
+            held.append(read_star(self.spark, self.warehouse_location())["fact_sales"]
+                        .where(F.col("load_id") != self._load_id(batch_id)))
+        sales = self._stage(sales, f"new_{history_table}", batch_id)
+        for ids in held:
+            if ids is not None:
+                seen = ids.select("order_id").join(sales.select("order_id"), "order_id", "left_semi")
+                sales = sales.join(seen, "order_id", "left_anti")
+        return sales
+
+    def _load_id(self, batch_id: int) -> str:
+        return f"{self.name}-{batch_id:08d}"
 
     def _master_refresh(self, valid: DataFrame, first_master: DataFrame, batch_id: int) -> None:
         asof = enrich_as_delivered(valid, first_master)

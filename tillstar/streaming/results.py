@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import validate
 from tillstar.plans import warehouse
+from tillstar.sources.warehouse_tables import read_stored
 from tillstar.streaming.feed_stream import ENRICHED_CSV_OPTIONS, ENRICHED_CSV_SCHEMA
 
 
@@ -74,6 +75,7 @@ def daily_store_revenue(spark: SparkSession, output: str) -> DataFrame:
                  F.sum("total_sales").cast("decimal(38,2)").alias("total_sales")))
 
 
+RETRIED_LINES = "retried_lines"
 REFRESH_COLUMNS = ["order_id", "source_file", "line_no", "order_ts", "product_id",
                    "customer_id", "quantity", "product_name", "unit_price", "supplier_id",
                    "store_id"]
@@ -85,7 +87,10 @@ def master_refresh(spark: SparkSession, output: str) -> DataFrame:
 
 
 def refresh_unmatched(spark: SparkSession, output: str) -> DataFrame:
-    return _table(spark, output, "refresh_unmatched")
+    """Lines that had no master row when they arrived and were not retried with success since."""
+    lines = _table(spark, output, "refresh_unmatched")
+    retried = read_stored(spark, f"{output.rstrip('/')}/{RETRIED_LINES}")
+    return lines if retried is None else lines.join(retried, ["source_file", "line_no"], "left_anti").select(*lines.columns)
 
 
 def warehouse_sales(spark: SparkSession, output: str) -> DataFrame:

@@ -2,55 +2,58 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from tillstar.operators.master import first_per_key
-from tillstar.schemas import ARRIVAL_ORDER
-from tillstar.streaming.results import REFRESH_COLUMNS
+from tillstar.operators import orders
+from tillstar.operators.keys import with_keys
+from tillstar.plans.warehouse import read_star, write_star
+from tillstar.schemas import MASTER_COLUMNS
+from tillstar.sources.warehouse_tables import read_stored
+from tillstar.streaming.results import REFRESH_COLUMNS, RETRIED_LINES, refresh_unmatched
 
 
 def retried_orders(unmatched: DataFrame, current_master: DataFrame, kept: DataFrame) -> DataFrame:
-    """Unmatched lines whose product now has a master row, first per order id.
+    """Sales of unmatched lines whose product now has a master row, first per order id.
 
-    An order id already kept by the stream is not loaded again.
+    An order id in ``kept`` is not loaded again.
     """
-    m = current_master.select("product_id", "product_name", "unit_price", "supplier_id",
-                              "store_id")
-    matched = unmatched.join(m, "product_id", "inner")
-    first = first_per_key(matched, "order_id", [F.col(c).asc() for c in ARRIVAL_ORDER])
-    return first.join(kept.select("order_id"), "order_id", "left_anti").select(*REFRESH_COLUMNS)
+    matched = unmatched.join(current_master.select(*MASTER_COLUMNS), "product_id", "inner")
+    return orders.dedup_orders(matched).join(kept.select("order_id"), "order_id", "left_anti")
 
 
-def retry_unmatched(spark: SparkSession, output: str, current_master: DataFrame) -> DataFrame:
+def retry_unmatched(spark: SparkSession, output: str, current_master: DataFrame,
+                    warehouse: str | None = None) -> DataFrame:
     """Retry a stream's unmatched lines against the current master.
 
-    Kept rows are appended to ``retried_orders``; the retried lines are
-    removed from ``refresh_unmatched`` by rewriting the batches that held
-    them.  Returns the kept rows.
+    Kept rows are loaded into the star at ``warehouse`` (by default the one below
+    ``output``) and appended to ``retried_orders``, where the stream finds their ids;
+    the retried lines no longer count as unmatched. After a stop at any point the next
+    retry completes the work: an order id the star holds is not loaded again.
+    Returns the kept rows.
     """
     base = output.rstrip("/")
-    unmatched = spark.read.parquet(f"{base}/refresh_unmatched")
+    warehouse = warehouse or f"{base}/warehouse"
+    load_id = f"retry-{uuid.uuid4().hex[:12]}"
+
+    def stage(df: DataFrame, name: str) -> DataFrame:
+        path = f"{base}/_staging/{load_id}/{name}"
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    unmatched = stage(refresh_unmatched(spark, base), "unmatched")
     kept = spark.read.parquet(f"{base}/refresh_kept").select("order_id")
-    try:
-        kept = kept.unionByName(spark.read.parquet(f"{base}/retried_orders").select("order_id"))
-    except AnalysisException:
-        pass
-    staged = f"{base}/_staging/retry/new_orders"
-    retried_orders(unmatched, current_master, kept).write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("append").parquet(f"{base}/retried_orders")
-    stored = spark.read.parquet(f"{base}/retried_orders").select(*REFRESH_COLUMNS)
-
-    now_matched = unmatched.join(current_master.select("product_id"), "product_id", "left_semi")
-    remaining = unmatched.join(now_matched.select("source_file", "line_no"),
-                               ["source_file", "line_no"], "left_anti")
-    staged_path = f"{base}/_staging/retry/remaining"
-    remaining.write.mode("overwrite").partitionBy("batch_id").parquet(staged_path)
-    # Each batch that held a retried line is rewritten whole, also when none remain.
-    touched = sorted(r["batch_id"] for r in now_matched.select("batch_id").distinct().collect())
-    for batch_id in touched:
-        (spark.read.schema(remaining.schema).parquet(staged_path)
-         .where(F.col("batch_id") == batch_id).drop("batch_id")
-         .write.mode("overwrite").parquet(f"{base}/refresh_unmatched/batch_id={batch_id}"))
-    return stored
+    before = read_stored(spark, f"{base}/retried_orders")
+    if before is not None:
+        kept = kept.unionByName(before.select("order_id"))
+    sales = stage(retried_orders(unmatched, current_master, kept), "sales")
+    star = read_star(spark, warehouse)
+    new = stage(with_keys(sales.join(star["fact_sales"].select("order_id"), "order_id", "left_anti")), "new_sales")
+    write_star(new, warehouse, load_id, replace_all=False, existing=star)
+    sales.select(*REFRESH_COLUMNS).write.mode("append").parquet(f"{base}/retried_orders")
+
+    (unmatched.join(current_master.select("product_id"), "product_id", "left_semi")
+     .select("source_file", "line_no").write.mode("append").parquet(f"{base}/{RETRIED_LINES}"))
+    return spark.read.parquet(f"{base}/retried_orders").select(*REFRESH_COLUMNS)
