@@ -42,7 +42,7 @@ def bands(least: Column) -> Column:
 
 def _similar(texts: DataFrame, threshold: float):
     def linked(pairs: DataFrame) -> DataFrame:
-        sides = [texts.select(F.col("line_id").alias(x), F.col("shingles").alias(f"of_{x}")) for x in "ab"]
+        sides = [texts.select(F.col("line_id").alias(x), shingles(F.col("line")).alias(f"of_{x}")) for x in "ab"]
         common = F.size(F.array_intersect("of_a", "of_b"))
         return (pairs.join(sides[0], "a").join(sides[1], "b")
                 .where(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
@@ -69,8 +69,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                    .where("lo <> hi").select("bucket"))
     members = stage(banded.join(shared, "bucket").distinct())
     wanted = members.select(F.col("node").alias("line_id")).distinct()
-    texts = stage(lines.select("line_id", "line").join(wanted, "line_id").groupBy("line_id").agg(F.min("line").alias("line"))
-                  .select("line_id", shingles(F.col("line")).alias("shingles")))
+    texts = stage(lines.select("line_id", "line").join(wanted, "line_id").dropDuplicates(["line_id"]))
     components = link_buckets(members, _similar(texts, threshold))
     release(shared, members, texts)
 
