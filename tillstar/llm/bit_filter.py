@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BITS_LOG2 = 27
+MIN_BITS_LOG2, MAX_BITS_LOG2 = 22, 27
 
 
 class BitFilter:
@@ -32,7 +32,7 @@ class BitFilter:
 def build_filter(hashes: DataFrame) -> BitFilter:
     """Filter of the evenly spread 64-bit hashes in the only column of ``hashes``."""
     n, (name,) = hashes.count(), hashes.columns
-    log2 = min(MAX_BITS_LOG2, max(16, math.ceil(math.log2(8 * n + 1))))
+    log2 = min(MAX_BITS_LOG2, max(MIN_BITS_LOG2, math.ceil(math.log2(32 * n + 1))))
     probes = F.array(F.shiftrightunsigned(name, 64 - log2), F.col(name).bitwiseAND((1 << log2) - 1))
     bits = (hashes.select(F.explode(probes).alias("at"))
             .groupBy(F.shiftright("at", 6).alias("word"))
