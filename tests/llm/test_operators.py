@@ -101,6 +101,29 @@ def test_lines_keep_one_of_each_group(spark):
                    3: ("another line here", 1), 4: ("", 1), 5: ("x", 0), 6: ("", 1)}
 
 
+def test_lines_equal_a_plain_comparison_of_all_pairs(spark):
+    rng = random.Random(11)
+    words = ["".join(rng.choices("abcdeé", k=rng.randint(2, 9))) for _ in range(400)]
+    lines = ["", "  ", "ab", "ab", "日本語の文章です" * 6, "日本語の文章です" * 6 + "。", "x" * 5000, "x" * 4999]
+    for i in range(60):
+        own = rng.choices(words, k=rng.randint(1, 40))
+        lines += [" ".join(own), " ".join(own) + rng.choice([".", "", " end"]), " ".join(own[:-1] + rng.choices(words))]
+    rng.shuffle(lines)
+    sets = [{x.encode()[i:i + 8] for i in range(max(1, len(x.encode()) - 7))} for x in lines]
+    first = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            a, b = sets[i], sets[j]
+            if lines[i].strip() and lines[j].strip() and len(a & b) >= 0.8 * len(a | b):
+                old, new = max(first[i], first[j]), min(first[i], first[j])
+                first = [new if f == old else f for f in first]
+    kept = [x for i, x in enumerate(lines) if first[i] == i]
+    docs = documents(spark, ["\n".join(lines[i:i + 5]) for i in range(0, len(lines), 5)])
+    rows = line_dedup.deduplicate_lines(docs).orderBy("doc_id").collect()
+    assert sum(r["n_removed"] for r in rows) == len(lines) - len(kept)
+    assert [x for r in rows for x in r["text"].split("\n") if x] == [x for x in kept if x]
+
+
 def test_secrets_stand_where_a_plain_search_finds_them(spark):
     # Made-up credentials.
     token = "aB3" + "xY9z" * 7

@@ -1,14 +1,19 @@
 """Removal of lines that closely resemble an earlier line of the corpus.
 
-Lines are compared as sets of character shingles, windows of ``WIDTH`` bytes. The
-``MINIMA`` smallest shingle hashes are a line's signature; every pair of them is a band.
-Two lines of similarity 0.8 share a band with a probability over 0.99, closer ones more
-surely. Lines that share a band are compared exactly, linked lines are joined into
-components, and only the first line of each component stays.
+Lines are compared as sets of character shingles, windows of ``WIDTH`` bytes. A line's
+signature is the ``MINIMA`` smallest hashes of wider windows, which strangers rarely share;
+every pair of them is a band. Hashing the window at every byte of a corpus is costly, so
+lines of many words are signed by the windows that span three words, and only short lines
+and those of long words by all windows. Two lines of similarity 0.8 share a band with a
+probability of about 0.99, closer ones more surely. Lines that share a band are compared
+exactly, on all shingles, linked lines are joined into components, and only the first line
+of each component stays. Lines of up to ``SIGNED_WIDTH`` bytes are one window, so they resemble
+only equal ones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -18,34 +23,61 @@ from tillstar.llm.linking import link_buckets
 from tillstar.llm.storage import release, stage
 
 WIDTH = 8
+SIGNED_WIDTH = 12
 MINIMA = 5
+MANY_WORDS, FEW_WORDS = 8, 12
+LONG_WORDS = 16
 
 
-def shingles(line: Column) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often inner functions read it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def shingles(line: Column, width: int = WIDTH) -> Column:
     """Distinct shingle hashes; a line shorter than a shingle is one itself."""
-    data = line.cast("binary")
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(line) - (WIDTH - 1), F.lit(1)))
-    return F.array_distinct(F.transform(starts, lambda i: F.xxhash64(F.substring(data, i, F.lit(WIDTH)))))
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(line) - (width - 1), F.lit(1)))
+    return F.array_distinct(_once(line.cast("binary"), lambda data: F.transform(
+        starts, lambda i: F.xxhash64(F.substring(data, i, F.lit(width))))))
 
 
-def smallest(line: Column) -> Column:
-    """The line's ``MINIMA`` smallest shingle hashes, or all if there are fewer."""
-    return F.slice(F.sort_array(shingles(line)), 1, MINIMA)
+def word_windows(line: Column) -> Column:
+    """Distinct hashes of the windows that span three words."""
+    return F.array_distinct(_once(F.split(line, " "), lambda words: F.transform(
+        F.sequence(F.lit(2), F.size(words) - 1),
+        lambda i: F.xxhash64(F.get(words, i - 2), F.get(words, i - 1), F.get(words, i)))))
+
+
+def signature(line: Column) -> Column:
+    """The smallest window hashes of a line, as one array for each kind of window.
+
+    The ranges of the two kinds overlap, so lines that resemble each other have a kind in common.
+    """
+    n = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
+    by_word = F.when(n >= MANY_WORDS, word_windows(line))
+    by_byte = F.when((n < FEW_WORDS) | (F.octet_length(line) > LONG_WORDS * n), shingles(line, SIGNED_WIDTH))
+    return F.array_compact(F.array(*(F.slice(F.sort_array(kind), 1, MINIMA) for kind in (by_word, by_byte))))
 
 
 def bands(least: Column) -> Column:
     """Hashes of all pairs of the smallest hashes; of the only one if there is no pair."""
-    pairs = [F.when(F.size(least) > j, F.xxhash64(F.get(least, F.lit(i)), F.get(least, F.lit(j))))
-             for i, j in combinations(range(MINIMA), 2)]
-    return F.array_compact(F.array(F.when(F.size(least) == 1, F.xxhash64(F.get(least, F.lit(0)))), *pairs))
+    return F.array_compact(F.array(
+        F.when(F.size(least) == 1, F.xxhash64(F.get(least, F.lit(0)))),
+        *(F.when(F.size(least) > j, F.xxhash64(F.get(least, F.lit(i)), F.get(least, F.lit(j))))
+          for i, j in combinations(range(MINIMA), 2))))
 
 
 def _similar(texts: DataFrame, threshold: float):
+    """Test of pairs of lines: first by the sizes of their sets, then by the sets themselves."""
     def linked(pairs: DataFrame) -> DataFrame:
-        sides = [texts.select(F.col("line_id").alias(x), shingles(F.col("line")).alias(f"of_{x}")) for x in "ab"]
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        return (pairs.join(sides[0], "a").join(sides[1], "b")
-                .where(common >= threshold * (F.size("of_a") + F.size("of_b") - common)).select("a", "b"))
+        sizes = [texts.select(F.col("line_id").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab"]
+        lines = [texts.select(F.col("line_id").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab"]
+        near = (pairs.join(sizes[0], "a").join(sizes[1], "b")
+                .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")))
+        common = F.size(F.array_intersect(shingles(F.col("line_a")), shingles(F.col("line_b"))))
+        return (near.join(lines[0], "a").join(lines[1], "b")
+                .select("a", "b", common.alias("common"), (F.col("size_a") + F.col("size_b")).alias("sizes"))
+                .where(F.col("common") >= threshold * (F.col("sizes") - F.col("common"))).select("a", "b"))
     return linked
 
 
@@ -62,16 +94,20 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()))
     lines = (rows.select("_row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
              .where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line")))
-    signed = stage(lines.select("_row", "doc_id", "at", "line_id", smallest(F.col("line")).alias("least")))
-
-    banded = signed.select(F.explode(bands(F.col("least"))).alias("bucket"), F.col("line_id").alias("node"))
-    shared = stage(banded.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-                   .where("lo <> hi").select("bucket"))
-    members = stage(banded.join(shared, "bucket").distinct())
+    signed = stage(lines.select("_row", "doc_id", "at", "line_id",
+                                signature(F.col("line")).alias("signature")))
+
+    distinct = stage(signed.groupBy("line_id").agg(F.first("signature").alias("signature")))
+    banded = (distinct.select(F.col("line_id").alias("node"), F.explode("signature").alias("least"))
+              .select("node", F.explode(bands(F.col("least"))).alias("bucket")))
+    shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
+    members = stage(banded.join(shared, "bucket").select("bucket", "node"))
     wanted = members.select(F.col("node").alias("line_id")).distinct()
-    texts = stage(lines.select("line_id", "line").join(wanted, "line_id").dropDuplicates(["line_id"]))
+    texts = stage(lines.select("line_id", "line").join(wanted, "line_id").dropDuplicates(["line_id"])
+                  .withColumn("size", F.size(shingles(F.col("line")))))
+    release(distinct, shared)
     components = link_buckets(members, _similar(texts, threshold))
-    release(shared, members, texts)
+    release(members, texts)
 
     placed = (signed.select("_row", "doc_id", "at", "line_id")
               .join(components.withColumnRenamed("node", "line_id"), "line_id", "left")

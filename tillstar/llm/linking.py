@@ -49,7 +49,7 @@ def link_buckets(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -
     returns those that are linked. A bucket is never expanded into all its pairs: its
     members are tested against hubs, the nodes that share buckets with most others, such
     as the original among edited copies. First every node meets its best hub; then only
-    buckets that still span several components go on, each time with twice as many hubs,
+    buckets that still span several components go on, each time with four times as many hubs,
     until every pair across components of a bucket has been tested.
     Returns (node, component) for nodes with a link.
     """
@@ -84,4 +84,4 @@ def link_buckets(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -
             release(old, components)
             components = stage(connected_components(links))
         release(rest, more)
-        first, n_hubs = first + n_hubs, 2 * n_hubs
+        first, n_hubs = first + n_hubs, 4 * n_hubs
