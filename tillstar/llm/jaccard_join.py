@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tillstar.llm import text_hash as th
 from tillstar.llm.bit_filter import BitFilter, build_filter
-from tillstar.llm.linking import link_buckets
+from tillstar.llm.linking import PARITIES, link_buckets
 from tillstar.llm.storage import release, stage
 
 U64 = np.uint64
@@ -123,15 +123,26 @@ def _set_ids(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return th.mix(th.row_sums(th.mix(hashes), bounds) + np.diff(bounds).astype(U64))
 
 
+def set_parities(hashes: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The columns that :func:`~tillstar.llm.linking.parities` computes, for every row's set."""
+    word, bit = hashes >> U64(6) & U64(7), U64(1) << (hashes & U64(63))
+    filled = np.flatnonzero(np.diff(bounds))
+    out = np.zeros((len(PARITIES), len(bounds) - 1), dtype=U64)
+    if len(filled):
+        for i, row in enumerate(out):
+            row[filled] = np.bitwise_xor.reduceat(np.where(word == i, bit, U64(0)), bounds[filled])
+    return list(out)
+
+
 def shingle_set_ids(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, n_shingles, set_id) of every document; equal sets have equal ids."""
+    """(doc_id, n_shingles, set_id) and parities of every document; equal sets have equal ids."""
     def row(batch, data, offsets):
         hashes, bounds = th.shingle_sets(data, offsets, width)
         return pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(bounds)),
-             pa.array(th.signed(_set_ids(hashes, bounds)))], ["doc_id", "n_shingles", "set_id"])
-    return docs.select("doc_id", "text").mapInArrow(
-        _batches(row, "text"), "doc_id long, n_shingles long, set_id long")
+             *(pa.array(th.signed(x)) for x in (_set_ids(hashes, bounds), *set_parities(hashes, bounds)))], names)
+    names = ["doc_id", "n_shingles", "set_id", *PARITIES]
+    return docs.select("doc_id", "text").mapInArrow(_batches(row, "text"), ", ".join(f"{name} long" for name in names))
 
 
 def indexed_sets(docs: DataFrame, width: int, threshold: float, widespread, wanted=None) -> DataFrame:
@@ -207,9 +218,11 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     wanted: BitFilter = spark.sparkContext.broadcast(build_filter(shared))
     members = stage(indexed_sets(docs, width, threshold, widespread, wanted).distinct().join(shared, "bucket"))
 
-    keepers = sets.where("n_shingles > 0").groupBy(F.col("set_id").alias("node")).agg(F.min("doc_id").alias("doc_id"))
-    texts = stage(docs.select("doc_id", "text")
-                  .join(keepers.join(members.select("node").distinct(), "node"), "doc_id")
+    keepers = stage(sets.where("n_shingles > 0").groupBy(F.col("set_id").alias("node"))
+                    .agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in PARITIES),
+                         F.first("n_shingles").alias("size"))
+                    .join(members.select("node").distinct(), "node"))
+    texts = stage(docs.select("doc_id", "text").join(keepers.select("doc_id", "node"), "doc_id")
                   .select("node", "text").dropDuplicates(["node"]))
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -217,8 +230,8 @@ def similar_documents(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b"))
         return both.select("a", "b", "text_a", "text_b").mapInArrow(_similar(width, threshold), "a long, b long")
 
-    components = link_buckets(members, linked)
-    release(shared, members, texts)
+    components = link_buckets(members, keepers.drop("doc_id"), linked, threshold)
+    release(shared, members, texts, keepers)
     placed = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")))
     smallest = placed.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

@@ -19,7 +19,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.linking import link_buckets
+from tillstar.llm.linking import link_buckets, parities
 from tillstar.llm.storage import release, stage
 
 WIDTH = 8
@@ -67,16 +67,14 @@ def bands(least: Column) -> Column:
           for i, j in combinations(range(MINIMA), 2))))
 
 
-def _similar(texts: DataFrame, threshold: float):
-    """Test of pairs of lines: first by the sizes of their sets, then by the sets themselves."""
+def _similar(texts: DataFrame, threshold: float) -> Callable[[DataFrame], DataFrame]:
+    """Exact test of pairs of lines."""
     def linked(pairs: DataFrame) -> DataFrame:
-        sizes = [texts.select(F.col("line_id").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab"]
         lines = [texts.select(F.col("line_id").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab"]
-        near = (pairs.join(sizes[0], "a").join(sizes[1], "b")
-                .where(F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")))
-        common = F.size(F.array_intersect(shingles(F.col("line_a")), shingles(F.col("line_b"))))
-        return (near.join(lines[0], "a").join(lines[1], "b")
-                .select("a", "b", common.alias("common"), (F.col("size_a") + F.col("size_b")).alias("sizes"))
+        sets = pairs.join(lines[0], "a").join(lines[1], "b").select(
+            "a", "b", shingles(F.col("line_a")).alias("set_a"), shingles(F.col("line_b")).alias("set_b"))
+        return (sets.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"),
+                            (F.size("set_a") + F.size("set_b")).alias("sizes"))
                 .where(F.col("common") >= threshold * (F.col("sizes") - F.col("common"))).select("a", "b"))
     return linked
 
@@ -103,11 +101,12 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = stage(banded.join(shared, "bucket").select("bucket", "node"))
     wanted = members.select(F.col("node").alias("line_id")).distinct()
-    texts = stage(lines.select("line_id", "line").join(wanted, "line_id").dropDuplicates(["line_id"])
-                  .withColumn("size", F.size(shingles(F.col("line")))))
+    texts = stage(lines.select("line_id", "line").join(wanted, "line_id").dropDuplicates(["line_id"]))
+    sketches = stage(texts.select(F.col("line_id").alias("node"), F.explode(shingles(F.col("line"))).alias("shingle"))
+                     .groupBy("node").agg(F.count("*").alias("size"), *parities(F.col("shingle"))))
     release(distinct, shared)
-    components = link_buckets(members, _similar(texts, threshold))
-    release(members, texts)
+    components = link_buckets(members, sketches, _similar(texts, threshold), threshold)
+    release(members, texts, sketches)
 
     placed = (signed.select("_row", "doc_id", "at", "line_id")
               .join(components.withColumnRenamed("node", "line_id"), "line_id", "left")

@@ -3,13 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from tillstar.llm.storage import release, stage
 
+PARITIES = [f"parity_{i}" for i in range(8)]
+MORE_HUBS = 64
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every edge leads from a node with no other edge to a node with no edge onwards."""
+    ends = edges.select(F.col("a").alias("x"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    onward = ends.groupBy("x").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up > 0 and up + down > 1")
+    return onward.isEmpty()
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each linked node: columns (node, component).
@@ -18,11 +31,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     re-hang every node's neighbours under the smallest one; the number of rounds
     grows with the logarithm of a component's size. Every round is staged.
     """
-    digest = (F.count("*"), F.expr("bit_xor(xxhash64(a, b))"))
     edges = stage(links.where("a <> b")
                   .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    before = edges.agg(*digest).first()
-    while before[0]:
+    while not _are_stars(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
         large = stage(both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
@@ -34,54 +45,88 @@ def connected_components(links: DataFrame) -> DataFrame:
                       .union(joined.select(F.col("b").alias("a"), F.col("m").alias("b")))
                       .where("a <> b").distinct())
         release(large)
-        now = edges.agg(*digest).first()
-        if now == before:
-            break
-        before = now
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def link_buckets(members: DataFrame, linked: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Components of the nodes that share a bucket and pass an exact test.
+def parities(shingle: Column) -> list[Column]:
+    """Aggregates of a set's distinct shingle hashes: 512 bits, each set where an odd number of them falls."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), shingle.bitwiseAND(63).cast("int"))
+    word = F.shiftright(shingle, 6).bitwiseAND(7)
+    return [F.bit_xor(F.when(word == i, bit).otherwise(F.lit(0).cast("long"))).alias(name)
+            for i, name in enumerate(PARITIES)]
+
+
+def _may_link(threshold: float) -> Column:
+    """False only for pairs of sets that cannot reach the Jaccard similarity ``threshold``.
+
+    Sets differ in at least as many shingles as their parities differ in bits, and in at
+    least as many as their sizes differ by.
+    """
+    bits = reduce(add, (F.bit_count(F.col(name).bitwiseXOR(F.col(f"{name}_b"))) for name in PARITIES))
+    return (F.greatest(bits, F.abs(F.col("size") - F.col("size_b"))) * (1 + threshold)
+            <= (F.col("size") + F.col("size_b")) * (1 - threshold) + 1e-6)
+
+
+def _roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """(node, component): the end of the path of links (a, b) from every node, at most one from each."""
+    labels = stage(nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
+                   .select("node", F.coalesce("b", "node").alias("component")))
+    while True:
+        onward = labels.where("node <> component").select(F.col("node").alias("component"), F.col("component").alias("next"))
+        further = stage(labels.join(onward, "component", "left").select(
+            "node", F.coalesce("next", "component").alias("component"), F.col("next").isNotNull().alias("moved")))
+        release(labels)
+        labels = further
+        if labels.where("moved").isEmpty():
+            return labels
+
+
+def link_buckets(members: DataFrame, sketches: DataFrame, linked: Callable[[DataFrame], DataFrame],
+                 threshold: float) -> DataFrame:
+    """Components of the sets that share a bucket and pass an exact test.
 
-    ``members`` has distinct rows (bucket, node); ``linked`` takes pairs (a, b) and
-    returns those that are linked. A bucket is never expanded into all its pairs: its
-    members are tested against hubs, the nodes that share buckets with most others, such
-    as the original among edited copies. First every node meets its best hub; then only
-    buckets that still span several components go on, each time with four times as many hubs,
-    until every pair across components of a bucket has been tested.
-    Returns (node, component) for nodes with a link.
+    ``members`` has distinct rows (bucket, node); ``sketches`` has each node's size and
+    :func:`parities`; ``linked`` takes pairs (a, b) and returns those of similarity
+    ``threshold`` or more. A bucket is never expanded into all its pairs: its members are
+    tested against hubs, the nodes that share buckets with most others, such as the original
+    among edited copies. First every node meets its best hub; then only buckets that still
+    span several components go on, each time with many times as many hubs, until every pair
+    across components of a bucket has been tested. Sketches rule out most of these pairs inside
+    the join. Returns (node, component) for all nodes.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     weights = members.join(sizes, "bucket").groupBy("node").agg(F.struct(F.sum("n"), "node").alias("weight"))
     members = stage(members.join(weights, "node"))
     hubs = members.groupBy("bucket").agg(F.max("weight").alias("hub"))
-    pairs = (members.join(hubs, "bucket").where("weight <> hub")
-             .groupBy(F.col("node").alias("a")).agg(F.max("hub").alias("hub")).select("a", F.col("hub.node").alias("b")))
-    links = stage(linked(pairs))
-    components = stage(connected_components(links))
-    first, n_hubs = 0, 1
+    best = stage(members.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
+                 .select(F.col("node").alias("a"), F.col("hub.node").alias("b")))
+    components = _roots(best.select(F.col("a").alias("node")), linked(best.where("a <> b")))
+    release(best)
+    first, n_hubs = 0, MORE_HUBS
     while True:
-        labelled = members.join(components, "node", "left").select(
-            "bucket", "node", "weight", F.coalesce("component", "node").alias("component"))
+        labelled = members.join(components.select("node", "component"), "node")
         open_buckets = (labelled.groupBy("bucket")
                         .agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
                         .where((F.col("lo") != F.col("hi")) & (F.col("n") > first)).select("bucket"))
-        rest = stage(labelled.join(open_buckets, "bucket"))
+        rest = stage(labelled.join(open_buckets, "bucket").join(sketches, "node"))
         if rest.isEmpty():
-            release(rest, members, links)
+            release(rest, members)
             return components
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight")))
         hubs = (rest.withColumn("rank", rank).where(F.col("rank") <= first + n_hubs).where(F.col("rank") > first)
-                .select("bucket", F.col("node").alias("b"), F.col("component").alias("of_b")))
-        pairs = (rest.join(hubs, "bucket").where("component <> of_b")
-                 .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct())
-        more = stage(linked(pairs))
+                .select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", *PARITIES))))
+        pairs = (rest.join(hubs, (rest["bucket"] == hubs["bucket"]) & (F.col("component") != F.col("component_b"))
+                           & _may_link(threshold))
+                 .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
+        label = [components.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
+        more = stage(linked(pairs).join(label[0], "a").join(label[1], "b")
+                     .select(F.col("of_a").alias("a"), F.col("of_b").alias("b")))
         if not more.isEmpty():
-            old = links
-            links = stage(old.union(more))
-            release(old, components)
-            components = stage(connected_components(links))
+            merged = connected_components(more).select(F.col("node").alias("component"), F.col("component").alias("into"))
+            old = components
+            components = stage(old.join(merged, "component", "left")
+                               .select("node", F.coalesce("into", "component").alias("component")))
+            release(old)
         release(rest, more)
-        first, n_hubs = first + n_hubs, 4 * n_hubs
+        first, n_hubs = first + n_hubs, MORE_HUBS * n_hubs
