@@ -171,12 +171,15 @@ def test_top_k_equals_all_products(spark):
 
 
 def test_mixture_stays_within_a_block_of_its_weights(spark):
-    shares = source_mixing.cycle_shares({"a": 5, "b": 3, "c": 0.7, "d": 0.001}, 500)
-    placed = Counter()
-    for source, turn, slot in source_mixing.cycle_schedule(shares):
-        assert placed[source] == turn
-        placed[source] += 1
-        assert all(abs(placed[s] - shares[s] * (slot + 1) / 500) < 1 for s in shares)
+    rng = random.Random(8)
+    for weights in ([5, 3, 0.7, 0.001], [1 / 3] + [rng.random() ** 3 / 20 for _ in range(40)]):
+        total, placed, kept = sum(weights), Counter(), 0
+        for slot, (source, turn, on_target) in enumerate(source_mixing.schedule(weights, [int(60_000 * w / total) + 1 for w in weights])):
+            assert placed[source] == turn
+            placed[source] += 1
+            kept += on_target
+            assert not on_target or all(abs(placed[s] - w / total * (slot + 1)) < 1 for s, w in enumerate(weights))
+        assert kept > 50_000 and placed == {s: int(60_000 * w / total) + 1 for s, w in enumerate(weights)}
     texts = ["word " * (i % 50) for i in range(300)] + [None, ""]
     docs = documents(spark, texts, [["a", "b", None][i % 7 % 3] for i in range(302)])
     mixed = source_mixing.mix_sources(docs, block_chars=500).collect()

@@ -5,51 +5,68 @@ source's i-th block is released at time i / w and due at (i + 1) / w; taking the
 block with the earliest deadline at every step keeps each source within one block of
 its target share after any number of blocks.
 
-Weights are rounded to whole shares of a cycle, whose schedule repeats, so the order of
-any number of blocks follows from one small table.
+Releases and deadlines follow from the weights themselves, so no source drifts from its
+target however long the corpus is. Each place depends on those before it: the driver finds
+them in turn, one for every block, and writes them to a table piece by piece.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.storage import stage
 
-CYCLE = 2000
+PIECE = 1_000_000
 MAX_SOURCES = 500
 BUCKETS = 1024
 
 
-def cycle_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole shares that add up to ``cycle``, at least one each, as near the weights as possible."""
-    total = sum(weights.values())
-    exact = {s: w * (cycle - len(weights)) / total for s, w in weights.items()}
-    shares = {s: 1 + int(x) for s, x in exact.items()}
-    by_rest = sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))
-    for s in by_rest[:cycle - sum(shares.values())]:
-        shares[s] += 1
-    return shares
-
-
-def cycle_schedule(shares: dict[str, int]) -> list[tuple[str, int, int]]:
-    """(source, turn, slot) of one cycle: earliest deadline first among the released blocks."""
-    cycle = sum(shares.values())
-    waiting = [(0, s, 0) for s in shares]
-    heapq.heapify(waiting)
-    released: list[tuple[int, str, int]] = []
-    schedule = []
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
+def schedule(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, bool]]:
+    """(source, turn, on_target) of every slot: earliest deadline first among the released blocks.
+
+    Sources are numbered as in ``weights``; ``blocks`` says how many each has. ``on_target``
+    ends when a source that has run out would be next. From then on time leaps to the next
+    release whenever no block is left to take.
+    """
+    total = sum(weights)
+    parts = [max(1, round(w / total * 2**60)) for w in weights]
+    whole = sum(parts)
+    waiting = [(0, s, 0) for s in range(len(parts))]
+    released: list[tuple[int, int, int]] = []
+    now, on_target = 0, True
+    while waiting or released:
+        if not released:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
             _, source, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (-(-(turn + 1) * cycle // shares[source]), source, turn))
+            heapq.heappush(released, (-(-(turn + 1) * whole // parts[source]), source, turn))
         _, source, turn = heapq.heappop(released)
-        schedule.append((source, turn, slot))
-        if turn + 1 < shares[source]:
-            heapq.heappush(waiting, ((turn + 1) * cycle // shares[source], source, turn + 1))
-    return schedule
+        if turn == blocks[source]:
+            on_target = False
+            continue
+        yield source, turn, on_target
+        heapq.heappush(waiting, ((turn + 1) * whole // parts[source], source, turn + 1))
+        now += 1
+
+
+def _places(spark: SparkSession, sources: pa.Array, weights: Sequence[float], blocks: Sequence[int]) -> DataFrame:
+    """The schedule as a staged table (_source, source_block, slot, on_target)."""
+    slots, pieces, first = schedule(weights, blocks), [], 0
+    row = np.dtype([("source", np.int64), ("turn", np.int64), ("on_target", np.bool_)])
+    while len(piece := np.fromiter(islice(slots, PIECE), row)):
+        pieces.append(stage(spark.createDataFrame(pa.table({
+            "_source": sources.take(pa.array(piece["source"])), "source_block": pa.array(piece["turn"]),
+            "slot": pa.array(np.arange(first, first + len(piece))), "on_target": pa.array(piece["on_target"])}))))
+        first += len(piece)
+    return reduce(DataFrame.union, pieces)
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power: float = 0.5,
@@ -87,21 +104,12 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     pooled = sums.agg(F.sum("_sum")).first()[0] - sum(amounts.values())
     if pooled:
         amounts["+"], wanted["+"] = pooled, min(wanted.values())
-    shares = cycle_shares(wanted)
-    places = cycle_schedule(shares)
-    slot_of = {(s, turn): slot for s, turn, slot in places}
-    blocks = {s: -(-size // block_chars) for s, size in amounts.items()}
-    end = min(n // shares[s] * CYCLE + slot_of[s, n % shares[s]] for s, n in blocks.items())
-    schedule = docs.sparkSession.createDataFrame(
-        [(s, shares[s], turn, slot) for s, turn, slot in places], "_source string, _share long, _turn long, _at long")
+    names = sorted(amounts)
+    places = _places(docs.sparkSession, pa.array(names), [wanted[s] for s in names],
+                     [-(-amounts[s] // block_chars) for s in names])
 
     def pool(df: DataFrame) -> DataFrame:
-        own = F.broadcast(schedule.where("_turn = 0").select("_source", "_share"))
-        if not pooled:
-            return df.join(own, "_source")
-        return (df.join(own, "_source", "left")
-                .withColumn("_source", F.when(F.col("_share").isNull(), "+").otherwise(F.col("_source")))
-                .withColumn("_share", F.coalesce("_share", F.lit(shares["+"]))))
+        return df.withColumn("_source", F.when(F.col("_source").isin(names), F.col("_source")).otherwise("+")) if pooled else df
 
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (pool(sums).groupBy("_source", "_bucket").agg(F.sum("_sum").alias("_sum"))
@@ -109,10 +117,7 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     within = (Window.partitionBy("_source", "_bucket").orderBy("_order", "doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0))
-    return (pool(keyed).join(F.broadcast(offsets), ["_source", "_bucket"])
+    return (pool(keyed).join(offsets, ["_source", "_bucket"])
             .withColumn("source_block", F.floor(start / block_chars))
-            .withColumn("_turn", F.col("source_block") % F.col("_share"))
-            .join(F.broadcast(schedule.drop("_share")), ["_source", "_turn"])
-            .withColumn("slot", F.floor(F.col("source_block") / F.col("_share")) * CYCLE + F.col("_at"))
-            .withColumn("on_target", F.col("slot") < end)
+            .join(places, ["_source", "source_block"])
             .select(*docs.columns, *new))
