@@ -190,6 +190,19 @@ def test_mixture_stays_within_a_block_of_its_weights(spark):
     assert all(len(s) == 1 for s in blocks.values())
 
 
+def test_every_source_of_many_keeps_its_weight(spark):
+    names = [f"s{i:03}" for i in range(600)]
+    docs = documents(spark, ["x" * 10] * 2400, [names[i % 600] for i in range(2400)])
+    weights = {s: 1.0 for s in names} | {"s599": 3.0}
+    mixed = source_mixing.mix_sources(docs, weights, block_chars=10).where("on_target").collect()
+    total, last = sum(weights.values()), max(r["slot"] for r in mixed)
+    assert last > 600
+    for source, weight in weights.items():
+        slots = sorted({r["slot"] for r in mixed if r["source"] == source})
+        assert all(abs(i - weight / total * slot) < 1 and abs(i + 1 - weight / total * (slot + 1)) < 1
+                   for i, slot in enumerate(slots)), source
+
+
 def test_items_inside_long_documents_are_found(spark, texts):
     rng = random.Random(2)
     items = [" ".join("".join(rng.choices("vwxyz", k=5)) for _ in range(n)) for n in [5, 7, 12, 30, 64, 200]]

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from tillstar.llm.storage import stage
 
 PIECE = 1_000_000
-MAX_SOURCES = 500
 BUCKETS = 1024
 
 
@@ -76,11 +75,10 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     ``docs`` has columns doc_id, text and source. Reading by ``slot``, then doc_id, gives
     each source its weight to within one block as long as ``on_target`` holds, that is
     until the first source runs out; the rest follows in the same pattern, and no row is
-    dropped. ``weights`` maps sources to target weights; sources it leaves out share the
-    smallest of them. Without it a source weighs its amount of text to the given power.
-    The largest ``MAX_SOURCES`` sources have weights of their own, the others are mixed
-    as one. A null source is a source; null and empty texts count as one character.
-    Columns named like the new ones are replaced.
+    dropped. ``weights`` maps sources to target weights; each source it leaves out gets
+    the smallest of them. Without it a source weighs its amount of text to the given power.
+    A null source is a source; null and empty texts count as one character. Columns named
+    like the new ones are replaced.
     """
     new = ("source_block", "slot", "on_target")
     docs = docs.drop(*new)
@@ -91,33 +89,24 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     keyed = keyed.withColumn("_bucket", F.pmod("_order", F.lit(BUCKETS)))
 
     sums = stage(keyed.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_sum")))
-    largest = (sums.groupBy("_source").agg(F.sum("_sum").alias("size"))
-               .orderBy(F.desc("size"), "_source").limit(MAX_SOURCES).collect())
-    amounts = {r["_source"]: r["size"] for r in largest}
-    if not amounts:
+    sources = sums.groupBy("_source").agg(F.sum("_sum").alias("size")).orderBy("_source").toArrow()
+    if not len(sources):
         return docs.withColumns({"source_block": F.lit(0).cast("long"), "slot": F.lit(0).cast("long"),
                                  "on_target": F.lit(True)})
+    names, amounts = sources["_source"].combine_chunks(), sources["size"].to_pylist()
     if weights is None:
-        wanted = {s: size ** power for s, size in amounts.items()}
+        wanted = [size ** power for size in amounts]
     else:
-        wanted = {s: weights.get(s[1:] if s != "-" else None, min(weights.values())) for s in amounts}
-    pooled = sums.agg(F.sum("_sum")).first()[0] - sum(amounts.values())
-    if pooled:
-        amounts["+"], wanted["+"] = pooled, min(wanted.values())
-    names = sorted(amounts)
-    places = _places(docs.sparkSession, pa.array(names), [wanted[s] for s in names],
-                     [-(-amounts[s] // block_chars) for s in names])
-
-    def pool(df: DataFrame) -> DataFrame:
-        return df.withColumn("_source", F.when(F.col("_source").isin(names), F.col("_source")).otherwise("+")) if pooled else df
+        least = min(weights.values())
+        wanted = [weights.get(s[1:] if s != "-" else None, least) for s in names.to_pylist()]
+    places = _places(docs.sparkSession, names, wanted, [-(-size // block_chars) for size in amounts])
 
     earlier = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (pool(sums).groupBy("_source", "_bucket").agg(F.sum("_sum").alias("_sum"))
-               .select("_source", "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before")))
+    offsets = sums.select("_source", "_bucket", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
     within = (Window.partitionBy("_source", "_bucket").orderBy("_order", "doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     start = F.col("_before") + F.coalesce(F.sum("_size").over(within), F.lit(0))
-    return (pool(keyed).join(offsets, ["_source", "_bucket"])
+    return (keyed.join(offsets, ["_source", "_bucket"])
             .withColumn("source_block", F.floor(start / block_chars))
             .join(places, ["_source", "source_block"])
             .select(*docs.columns, *new))
