@@ -142,6 +142,13 @@ def test_secrets_stand_where_a_plain_search_finds_them(spark):
     assert all(not r["spans"] for r in secret_scan.find_secrets(copied).collect())
 
 
+def test_a_credential_stays_live_however_often_its_owner_repeats_it(spark):
+    # Made-up credential.
+    held = documents(spark, ["id aB3" + "xY9z" * 7] * 50, ["a", "b"] * 25)
+    for row in secret_scan.find_secrets(held).collect():
+        assert [(s["kind"], s["n_docs"], s["n_owners"], s["is_example"]) for s in row["spans"]] == [("live", 50, 2, False)]
+
+
 def test_chat_turns_come_back(spark):
     # Made-up turns that imitate the template's marks.
     rng = random.Random(1)

@@ -3,10 +3,10 @@
 Three kinds of secrets are found by their form alone: assignments to a password-like
 name (``assign``), access key ids (``access``) and long hexadecimal strings (``hex``).
 Other long tokens that mix digits with upper and lower case may be credentials or
-harmless identifiers. For each of them the corpus is asked how many documents
-(repositories) and sources (owners) hold it: a value kept by few owners looks live and is
-reported as ``live``; one copied widely is an example. The same counts mark the first
-three kinds, which are always reported.
+harmless identifiers. For each of them the corpus is asked how many sources (owners) hold
+it: a value kept by few owners looks live and is reported as ``live``, however many of
+their documents repeat it; one that many owners share is an example. The same count marks
+the first three kinds, which are always reported.
 """
 
 from __future__ import annotations
@@ -47,14 +47,13 @@ def matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), spans).otherwise(empty)
 
 
-def find_secrets(docs: DataFrame, live_owners: int = 2, example_docs: int = 20) -> DataFrame:
+def find_secrets(docs: DataFrame, live_owners: int = 2) -> DataFrame:
     """(doc_id, spans): one row per row of ``docs`` with all its secrets in order.
 
     ``docs`` has columns doc_id, text and source; others are ignored. A span has start,
     end, kind, n_docs and n_owners (how many documents and sources hold the value) and
-    ``is_example``: held by more than ``live_owners`` sources or ``example_docs``
-    documents. Tokens of kind ``live`` are only returned if they are no example and
-    overlap no other span. A null text has no secrets; a null source is one owner.
+    ``is_example``: held by more than ``live_owners`` sources. Tokens of kind ``live`` are
+    only returned if they are no example and overlap no other span. A null text has no secrets; a null source is one owner.
     """
     text = F.coalesce("text", F.lit(""))
     spans = F.concat(*(matches(text, kind) for kind in (*KINDS, "live")))
@@ -67,7 +66,7 @@ def find_secrets(docs: DataFrame, live_owners: int = 2, example_docs: int = 20)
               .groupBy("secret", "owner").agg(F.count("*").alias("n"))
               .groupBy("secret").agg(F.sum("n").alias("n_docs"), F.count("*").alias("n_owners")))
     judged = (candidates.join(counts, "secret")
-              .withColumn("is_example", (F.col("n_owners") > live_owners) | (F.col("n_docs") > example_docs))
+              .withColumn("is_example", F.col("n_owners") > live_owners)
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                   "start", F.expr("array_position(array('assign', 'access', 'hex', 'live'), kind)").alias("order"),
                   "end", "kind", "n_docs", "n_owners", "is_example"))).alias("spans")))
