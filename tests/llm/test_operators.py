@@ -124,6 +124,24 @@ def test_lines_equal_a_plain_comparison_of_all_pairs(spark):
     assert [x for r in rows for x in r["text"].split("\n") if x] == [x for x in kept if x]
 
 
+def test_short_lines_and_lines_with_changed_letters_are_found(spark):
+    def similar(*lines):
+        a, b = ({x.encode()[i:i + 8] for i in range(len(x.encode()) - 7)} for x in lines)
+        return len(a & b) >= 0.8 * len(a | b)
+    rng = random.Random(12)
+    pairs = [("Read more...", "Read more.."), ("Next page >>", "Next page >")]
+    while len(pairs) < 402:
+        line = " ".join("".join(rng.choices("абвгдежзиклмнопрст", k=rng.randint(3, 9))) for _ in range(16))
+        at = rng.sample(range(len(line)), 2)
+        pairs.append((line, "".join("ю" if i in at else x for i, x in enumerate(line))))
+        if not similar(*pairs[-1]):
+            pairs.pop()
+    assert all(similar(*pair) for pair in pairs[:2])
+    docs = documents(spark, ["\n".join(pair) for pair in pairs])
+    found = {r["doc_id"] for r in line_dedup.deduplicate_lines(docs).collect() if r["text"] == pairs[r["doc_id"]][0]}
+    assert {0, 1} <= found and len(found) >= 0.99 * len(pairs), len(found)
+
+
 def test_secrets_stand_where_a_plain_search_finds_them(spark):
     # Made-up credentials.
     token = "aB3" + "xY9z" * 7

@@ -1,14 +1,11 @@
 """Removal of lines that closely resemble an earlier line of the corpus.
 
-Lines are compared as sets of character shingles, windows of ``WIDTH`` bytes. A line's
-signature is the ``MINIMA`` smallest hashes of wider windows, which strangers rarely share;
-every pair of them is a band. Hashing the window at every byte of a corpus is costly, so
-lines of many words are signed by the windows that span three words, and only short lines
-and those of long words by all windows. Two lines of similarity 0.8 share a band with a
-probability of about 0.99, closer ones more surely. Lines that share a band are compared
-exactly, on all shingles, linked lines are joined into components, and only the first line
-of each component stays. Lines of up to ``SIGNED_WIDTH`` bytes are one window, so they resemble
-only equal ones.
+Lines are compared as sets of character shingles, windows of ``WIDTH`` bytes. The
+``MINIMA`` smallest shingle hashes are a line's signature; every pair of them is a band.
+Two lines of similarity 0.8 share a band with a probability over 0.99, closer ones more
+surely. Lines that share a band are compared exactly, linked lines are joined into
+components, and only the first line of each component stays. Lines of up to ``WIDTH``
+bytes are one shingle, so they resemble only equal ones.
 """
 
 from __future__ import annotations
@@ -23,10 +20,7 @@ from tillstar.llm.linking import link_buckets, parities
 from tillstar.llm.storage import release, stage
 
 WIDTH = 8
-SIGNED_WIDTH = 12
 MINIMA = 5
-MANY_WORDS, FEW_WORDS = 8, 12
-LONG_WORDS = 16
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -34,29 +28,16 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def shingles(line: Column, width: int = WIDTH) -> Column:
+def shingles(line: Column) -> Column:
     """Distinct shingle hashes; a line shorter than a shingle is one itself."""
-    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(line) - (width - 1), F.lit(1)))
+    starts = F.sequence(F.lit(1), F.greatest(F.octet_length(line) - (WIDTH - 1), F.lit(1)))
     return F.array_distinct(_once(line.cast("binary"), lambda data: F.transform(
-        starts, lambda i: F.xxhash64(F.substring(data, i, F.lit(width))))))
-
-
-def word_windows(line: Column) -> Column:
-    """Distinct hashes of the windows that span three words."""
-    return F.array_distinct(_once(F.split(line, " "), lambda words: F.transform(
-        F.sequence(F.lit(2), F.size(words) - 1),
-        lambda i: F.xxhash64(F.get(words, i - 2), F.get(words, i - 1), F.get(words, i)))))
+        starts, lambda i: F.xxhash64(F.substring(data, i, F.lit(WIDTH))))))
 
 
 def signature(line: Column) -> Column:
-    """The smallest window hashes of a line, as one array for each kind of window.
-
-    The ranges of the two kinds overlap, so lines that resemble each other have a kind in common.
-    """
-    n = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    by_word = F.when(n >= MANY_WORDS, word_windows(line))
-    by_byte = F.when((n < FEW_WORDS) | (F.octet_length(line) > LONG_WORDS * n), shingles(line, SIGNED_WIDTH))
-    return F.array_compact(F.array(*(F.slice(F.sort_array(kind), 1, MINIMA) for kind in (by_word, by_byte))))
+    """The line's ``MINIMA`` smallest shingle hashes, or all if there are fewer."""
+    return F.slice(F.sort_array(shingles(line)), 1, MINIMA)
 
 
 def bands(least: Column) -> Column:
@@ -96,8 +77,7 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
                                 signature(F.col("line")).alias("signature")))
 
     distinct = stage(signed.groupBy("line_id").agg(F.first("signature").alias("signature")))
-    banded = (distinct.select(F.col("line_id").alias("node"), F.explode("signature").alias("least"))
-              .select("node", F.explode(bands(F.col("least"))).alias("bucket")))
+    banded = distinct.select(F.col("line_id").alias("node"), F.explode(bands(F.col("signature"))).alias("bucket"))
     shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = stage(banded.join(shared, "bucket").select("bucket", "node"))
     wanted = members.select(F.col("node").alias("line_id")).distinct()
