@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import (decontaminate, jaccard_join, line_dedup, secret_scan, source_mixing, substring_dedup,
-                          token_counts, toxicity, vector_search)
+from tillstar.llm import (collocations, decontaminate, jaccard_join, line_dedup, personal_data, secret_scan,
+                          source_mixing, substring_dedup, token_counts, toxicity, vector_search, whitening)
 
 TOKENIZER_MODEL = "piece_bpe_32k.model"
 
@@ -79,3 +79,30 @@ def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | No
     """Tokens of every document; ``tokenizers`` is the folder of the tokenizer's model file."""
     model = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_MODEL)
     return token_counts.token_counts(_table(spark, folder, "documents"), token_counts.load_pieces(model))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's first 32 whitened components, one row each."""
+    whitened = whitening.whiten(_table(spark, folder, "embeddings"))
+    return whitened.select(
+        "vec_id", "n", F.col("deviation").cast("long").alias("deviation"), "identity_error",
+        F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "c")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", "deviation", "c.whitened", "c.explained", "identity_error")
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations.mine_phrases(_table(spark, folder, "documents"))
+
+
+def personal_data_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts and places of the personal data in every document."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["exact"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    return found.select("doc_id", *map(count, personal_data.EXACT_KINDS),
+                        F.sha2(listed(F.filter("spans", lambda s: s["exact"])), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
