@@ -23,7 +23,7 @@ from tillstar.llm.bit_filter import BitFilter, build_filter
 from tillstar.llm.storage import release, stage
 
 NO_LANGUAGE = "und"
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
 BREAK = b"."
 # Lower-cases A to Z and turns every character that ends a piece into BREAK.
 NORMALISED = bytes(BREAK[0] if c in b".,;:!?\n\v\f\r" else ord(chr(c).lower()) if c < 128 else c for c in range(256))
