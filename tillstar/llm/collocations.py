@@ -9,6 +9,7 @@ which phrases mostly occur inside a longer one.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -23,7 +24,8 @@ from tillstar.llm.bit_filter import BitFilter, build_filter
 from tillstar.llm.storage import release, stage
 
 NO_LANGUAGE = "und"
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+ROWS_AT_ONCE = 200
 BREAK = b"."
 # Lower-cases A to Z and turns every character that ends a piece into BREAK.
 NORMALISED = bytes(BREAK[0] if c in b".,;:!?\n\v\f\r" else ord(chr(c).lower()) if c < 128 else c for c in range(256))
@@ -66,32 +68,31 @@ def count_phrases(docs: DataFrame, size: int, frequent: DataFrame | None) -> Dat
         build_filter(frequent.select(F.xxhash64("lang", "phrase").alias("hash"))) if frequent is not None else None)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            langs = batch["lang"].dictionary_encode()
-            codes = langs.indices.to_numpy()
-            for code, lang in enumerate(langs.dictionary.to_pylist()):
-                texts = batch["text"].filter(pa.array(codes == code)).cast(pa.binary()).to_pylist()
-                for block in _blocks(texts):
-                    phrases, counts = phrase_counts(block, size, _membership(known.value, lang))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())],
-                        ["lang", "phrase", "n"])
+        for block in _blocks(batches):
+            for lang, texts in block.items():
+                phrases, counts = phrase_counts(texts, size, _membership(known.value, lang))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())],
+                    ["lang", "phrase", "n"])
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text"))
     return (texts.mapInArrow(count, "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
-def _blocks(texts: list[bytes]) -> Iterator[list[bytes]]:
-    block, held = [], 0
-    for text in texts:
-        block.append(text)
-        held += len(text)
-        if held >= BLOCK_BYTES:
-            yield block
-            block, held = [], 0
-    if held:
-        yield block
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list[bytes]]]:
+    """Texts by language, about ``BLOCK_BYTES`` at a time."""
+    block, held = defaultdict(list), 0
+    for batch in batches:
+        for first in range(0, len(batch), ROWS_AT_ONCE):
+            rows = batch.slice(first, ROWS_AT_ONCE)
+            for lang, text in zip(rows["lang"].to_pylist(), rows["text"].cast(pa.binary()).to_pylist()):
+                block[lang].append(text)
+                held += len(text)
+                if held >= BLOCK_BYTES:
+                    yield block
+                    block, held = defaultdict(list), 0
+    yield block
 
 
 def _membership(known: BitFilter, lang: str) -> Callable[[pa.Array], np.ndarray]:
