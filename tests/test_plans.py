@@ -30,7 +30,8 @@ def test_no_python_udf_or_cartesian_product(spark, small_tables, name):
 
 def test_year_filter_prunes_partitions(spark, small_tables):
     plan = plan_text(reports.product_quarter_revenue_pivot(jobs.flat_sales(spark, small_tables)))
-    assert "PartitionFilters: [isnotnull(year" in plan and "(year" in plan and "= 2019)" in plan
+    filters = next(line for line in plan.splitlines() if line.startswith("PartitionFilters"))
+    assert "isnotnull(year" in filters and "(year" in filters and "= 2019)" in filters
 
 
 def test_report_reads_only_its_columns(spark, small_tables):

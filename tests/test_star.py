@@ -1,5 +1,6 @@
 """The stored star: keys, joins back to the sales, audits, reruns and incremental loads."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import canonical_rows
@@ -7,6 +8,7 @@ from tillstar.operators import audit
 from tillstar.operators.star import DIMENSION_COLUMNS
 from tillstar.plans import jobs, warehouse
 from tillstar.sources import line_tables as lt
+from tillstar.sources import versioned_tables
 from tillstar.sources import warehouse_tables as wt
 
 
@@ -90,13 +92,18 @@ def test_retried_incremental_load_replaces_its_own_rows(spark, small_tables, wor
     assert wt.read_table(spark, workdir, "fact_sales").count() == first
 
 
-def test_drop_column_rewrites_table(spark, workdir):
+def test_a_column_is_dropped_in_one_step(spark, workdir, monkeypatch):
     # A product table carrying a price column, made up for the test.
     rows = [(1, "Drone", 100.0, "a"), (2, "Cable", 2.5, "b")]
-    df = spark.createDataFrame(rows, "product_id bigint, product_name string, price double, part string")
-    df.write.partitionBy("part").parquet(f"{workdir}/product")
-    out = wt.drop_column(spark, f"{workdir}/product", "price", f"{workdir}/copy", ["part"])
-    assert sorted(out.columns) == ["part", "product_id", "product_name"]
-    assert sorted(r["product_name"] for r in out.collect()) == ["Cable", "Drone"]
-    same = wt.drop_column(spark, f"{workdir}/product", "price", f"{workdir}/copy2", ["part"])
-    assert same.count() == 2
+    location = f"{workdir}/product"
+    table = spark.createDataFrame(rows, "product_id bigint, product_name string, price double, part string")
+    versioned_tables.write_version(table, location)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(versioned_tables, "_publish", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            versioned_tables.drop_column(spark, location, "price")
+    assert as_bag(versioned_tables.read_current(spark, location)) == as_bag(table)
+    for _ in range(2):
+        out = versioned_tables.drop_column(spark, location, "price")
+        assert out.columns == ["product_id", "product_name", "part"]
+        assert as_bag(out) == as_bag(table.drop("price"))

@@ -89,12 +89,12 @@ class FailingOnce(FeedStream):
             import tillstar.streaming.feed_stream as fs
             original = fs.write_star
 
-            def dims_only(keyed, wh, load_id, replace_all, existing=None):
+            def dims_only(keyed, wh, load_id):
                 from tillstar.operators.star import star_tables
                 from tillstar.sources import warehouse_tables as wt
                 for name, rows in star_tables(keyed).items():
                     if name != "fact_sales":
-                        wt.write_load(rows, wh, name, load_id, replace_all)
+                        wt.write_load(rows, wh, name, load_id)
                 FailingOnce.failed = True
                 raise RuntimeError("stopped between dimension and fact writes")
             fs.write_star = dims_only

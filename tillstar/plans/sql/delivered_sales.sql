@@ -32,7 +32,7 @@ feed_typed AS (
          CASE WHEN regexp_full_match(t6, '-?[0-9]+') THEN TRY_CAST(t6 AS INTEGER) END AS quantity
   FROM feed_trimmed
 ),
-feed_records AS (
+feed_checked AS (
   SELECT *, CASE
       WHEN n_fields < 7 THEN 'too_few_fields'
       WHEN order_id IS NULL THEN 'bad_order_id'
@@ -45,6 +45,11 @@ feed_records AS (
     END AS reject_reason
   FROM feed_typed
 ),
+feed_records AS (
+  SELECT * REPLACE (CASE WHEN length(customer_name) <= 255 THEN customer_name END AS customer_name,
+                    CASE WHEN length(gender) <= 10 THEN gender END AS gender)
+  FROM feed_checked
+),
 valid_transactions AS (
   SELECT source_file, line_no, received_at, order_id, order_ts, product_id, customer_id,
          customer_name, gender, quantity
@@ -79,7 +84,7 @@ master_typed AS (
          NULLIF(t6, '') AS store_name
   FROM master_trimmed
 ),
-master_records AS (
+master_checked AS (
   SELECT *, CASE
       WHEN n_fields < 7 THEN 'too_few_fields'
       WHEN product_id IS NULL THEN 'bad_product_id'
@@ -91,6 +96,12 @@ master_records AS (
     END AS reject_reason
   FROM master_typed
 ),
+master_records AS (
+  SELECT * REPLACE (CASE WHEN length(product_name) <= 255 THEN product_name END AS product_name,
+                    CASE WHEN length(supplier_name) <= 255 THEN supplier_name END AS supplier_name,
+                    CASE WHEN length(store_name) <= 255 THEN store_name END AS store_name)
+  FROM master_checked
+),
 current_master AS (
   SELECT product_id, product_name, unit_price, supplier_id, supplier_name, store_id, store_name
   FROM (

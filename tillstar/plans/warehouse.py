@@ -39,7 +39,7 @@ def run_concurrently(*steps: Callable[[], object]) -> list:
 
 
 def prepare_sales(feed_lines: DataFrame, master_lines: DataFrame, warehouse: str,
-                  load_id: str, replace_all: bool) -> DataFrame:
+                  load_id: str) -> DataFrame:
     """Validate, quarantine, enrich and deduplicate; returns the staged, keyed sales.
 
     Side tables written for this load: feed and master rejects with their raw
@@ -54,48 +54,53 @@ def prepare_sales(feed_lines: DataFrame, master_lines: DataFrame, warehouse: str
     valid = validate.valid_transactions(records)
     _, _, flagged = run_concurrently(
         lambda: wt.write_load(records.where(F.col("reject_reason").isNotNull()), warehouse,
-                              "feed_rejects", load_id, replace_all),
+                              "feed_rejects", load_id),
         lambda: wt.write_load(master_records.where(F.col("reject_reason").isNotNull()),
-                              warehouse, "master_rejects", load_id, replace_all),
+                              warehouse, "master_rejects", load_id),
         lambda: wt.write_staging(enrich.with_match_flag(valid, current), warehouse,
                                  "matched_transactions", load_id))
     sales = orders.dedup_orders(flagged.where(F.col("matched")).drop("matched"))
     _, keyed = run_concurrently(
         lambda: wt.write_load(flagged.where(~F.col("matched")), warehouse,
-                              "unmatched_transactions", load_id, replace_all),
+                              "unmatched_transactions", load_id),
         lambda: wt.write_staging(with_keys(sales), warehouse, "sales", load_id))
     return keyed
 
 
-def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
-               replace_all: bool, existing: dict[str, DataFrame] | None = None) -> None:
-    """Write the five dimensions, then the fact.
+def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str) -> None:
+    """Store sales as load ``load_id``: the five dimensions, then the fact.
 
-    With ``existing`` stored tables, a dimension row is written only for a
-    tuple (key and attributes) not stored by another load.
+    Readers see them once all tables are written; an earlier attempt at the
+    same load is replaced in that moment. A dimension row is written only for a
+    tuple (key and attributes) that no other load stores. Rows of the earlier
+    attempt that sales of other loads point at stay.
     """
     spark = keyed_sales.sparkSession
-    if replace_all:
-        wt.forget_loads(spark, warehouse)
+    wt.open_log(spark, warehouse)
+    live = wt.live_attempts(spark, warehouse)
+    earlier = [attempt for attempt in live if wt.load_of(attempt) == load_id]
+    attempt = wt.new_attempt(load_id)
+    existing = read_star(spark, warehouse) if len(earlier) < len(live) else None
     tables = star.star_tables(keyed_sales)
 
     def write_dimension(name: str) -> None:
-        rows = tables[name]
+        rows, cols = tables[name], star.DIMENSION_COLUMNS[name]
         if existing is not None:
-            cols = star.DIMENSION_COLUMNS[name]
-            stored = existing[name].where(F.col("load_id") != load_id).select(*cols)
+            stored = existing[name]
+            if earlier:
+                in_use = existing["fact_sales"].where(F.col("load_id") != load_id).select(cols[0])
+                rows = rows.union(stored.where(F.col("load_id") == load_id).select(*cols)
+                                  .join(in_use, cols[0], "left_semi")).distinct()
             same = [F.col(f"r.{c}").eqNullSafe(F.col(f"s.{c}")) for c in cols]
-            rows = rows.alias("r").join(stored.alias("s"), same, "left_anti")
-            # Staged before writing, so the table is not read while replaced.
-            rows = wt.write_staging(rows, warehouse, f"new_{name}", load_id)
-        wt.write_load(rows, warehouse, name, load_id, replace_all)
+            rows = rows.alias("r").join(stored.where(F.col("load_id") != load_id).select(*cols).alias("s"), same, "left_anti")
+        wt.write_load(rows, warehouse, name, attempt)
 
     run_concurrently(*[lambda n=name: write_dimension(n) for name in STAR_TABLES[:-1]])
     # The fact and its flat copy come from the same rows, after every dimension.
     run_concurrently(
-        lambda: wt.write_load(tables["fact_sales"], warehouse, "fact_sales", load_id, replace_all),
-        lambda: wt.write_load(keyed_sales, warehouse, "sales_wide", load_id, replace_all))
-    wt.finish_load(spark, warehouse, load_id)
+        lambda: wt.write_load(tables["fact_sales"], warehouse, "fact_sales", attempt),
+        lambda: wt.write_load(keyed_sales, warehouse, "sales_wide", attempt))
+    wt.finish_load(spark, warehouse, attempt, earlier)
 
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -124,12 +129,17 @@ def load_warehouse_batch(spark: SparkSession, feed_lines: DataFrame, master_line
                          warehouse: str) -> DataFrame:
     """Full load into ``warehouse``; returns the stored star joined back.
 
-    Every table is replaced as a whole, so running the job twice, or again
-    after a failure at any point, leaves the same tables.
+    It replaces what an earlier full load stored, in one step at its end, so
+    running the job twice, or again after a failure at any point, leaves the
+    same tables. Sales that other loads and streams added stay, and their
+    order ids are not stored again.
     """
-    load_id = BATCH_LOAD_ID
-    keyed = prepare_sales(feed_lines, master_lines, warehouse, load_id, replace_all=True)
-    write_star(keyed, warehouse, load_id, replace_all=True)
+    keyed = prepare_sales(feed_lines, master_lines, warehouse, BATCH_LOAD_ID)
+    if any(wt.load_of(attempt) != BATCH_LOAD_ID for attempt in wt.live_attempts(spark, warehouse)):
+        held = read_star(spark, warehouse)["fact_sales"].where(F.col("load_id") != BATCH_LOAD_ID)
+        keyed = wt.write_staging(keyed.join(held.select("order_id"), "order_id", "left_anti"), warehouse,
+                                 "new_sales", BATCH_LOAD_ID)
+    write_star(keyed, warehouse, BATCH_LOAD_ID)
     return sales_wide(spark, warehouse)
 
 
@@ -153,14 +163,13 @@ def load_warehouse_incremental(spark: SparkSession, feed_lines: DataFrame,
     Returns the added sales.
     """
     load_id = load_id or f"inc-{uuid.uuid4().hex[:12]}"
-    sales = prepare_sales(feed_lines, master_lines, warehouse, load_id, replace_all=False)
-    existing = read_star(spark, warehouse)
-    held = existing["fact_sales"].where(F.col("load_id") != load_id).select("order_id")
+    sales = prepare_sales(feed_lines, master_lines, warehouse, load_id)
+    held = read_star(spark, warehouse)["fact_sales"].where(F.col("load_id") != load_id).select("order_id")
     if held_order_ids is not None:
         held = held.unionByName(held_order_ids.select("order_id"))
     keyed = wt.write_staging(sales.join(held, "order_id", "left_anti"), warehouse,
                              "new_sales", load_id)
-    write_star(keyed, warehouse, load_id, replace_all=False, existing=existing)
+    write_star(keyed, warehouse, load_id)
     return keyed.select(*orders.SKIP_LOADED_COLUMNS)
 
 
@@ -170,6 +179,7 @@ def create_warehouse(spark: SparkSession, warehouse: str, reset: bool = False) -
     Repeatable: without ``reset`` stored tables are kept as they are.
     Returns one row per table with its location and row count.
     """
+    wt.open_log(spark, warehouse)
     for name, schema in STAR_SCHEMAS.items():
         empty = spark.createDataFrame([], schema)
         mode = "overwrite" if reset else "ignore"

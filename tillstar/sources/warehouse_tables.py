@@ -1,22 +1,31 @@
 """Parquet storage of the warehouse tables under one warehouse folder.
 
-Layout: ``<warehouse>/<table>/[year=<y>/]load_id=<id>/part-*.parquet``.
-Writes go through Spark's file commit protocol, and every write of a load
-replaces exactly that load's partitions, so re-running a load, or retrying it
-after a failure at any point, leaves the same rows.
+Layout: ``<warehouse>/<table>/load_id=<id>/[year=<y>/]part-*.parquet``.
+Every attempt at a load writes star folders of its own, named after the load
+with a suffix that readers don't see.
+
+Readers see the star through the log of loads. An attempt counts once its last
+table is written and one more file in the log says so; the same file retires
+earlier attempts and the loads that it replaces. So however many tables a reload, a compaction or
+a correction rewrites, the whole star changes in one step or not at all.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.schemas import SIDE_SCHEMAS, STAR_PARTITIONS, STAR_SCHEMAS
 
-FINISHED_LOADS = "_finished_loads"
-FINISHED_SCHEMA = "load_id string"
+ATTEMPT_SUFFIX = r"\.a[0-9a-f]{8}$"
+LOAD_LOG = "_finished_loads"
+LOAD_LOG_SCHEMA = "load_id string, is_retired boolean"
+# Folders that this process wrote; only these are ever deleted.
+_written: set[str] = set()
 ALL_SCHEMAS = {**STAR_SCHEMAS, **SIDE_SCHEMAS}
 
 
@@ -50,22 +59,50 @@ def read_stored(spark: SparkSession, path: str, schema: str | None = None) -> Da
         return None
 
 
-def finish_load(spark: SparkSession, warehouse: str, load_id: str) -> None:
-    """Record that the last table of a load was written; only then are its rows read."""
-    (spark.createDataFrame([(load_id,)], FINISHED_SCHEMA).coalesce(1)
-     .write.mode("append").parquet(table_location(warehouse, FINISHED_LOADS)))
+def open_log(spark: SparkSession, warehouse: str) -> None:
+    """Start an empty log of loads if the warehouse has none."""
+    location = table_location(warehouse, LOAD_LOG)
+    if read_stored(spark, location, LOAD_LOG_SCHEMA) is None:
+        spark.createDataFrame([], LOAD_LOG_SCHEMA).write.mode("append").parquet(location)
+
+
+def finish_load(spark: SparkSession, warehouse: str, attempt: str, retired: list[str] | None = None) -> None:
+    """Record that the last table of an attempt was written and which attempts it replaces.
+
+    All of it is one file, which appears in one step.
+    """
+    entries = [(attempt, False), *((other, True) for other in retired or [])]
+    (spark.createDataFrame(entries, LOAD_LOG_SCHEMA).coalesce(1)
+     .write.mode("append").parquet(table_location(warehouse, LOAD_LOG)))
+
+
+def _log(spark: SparkSession, warehouse: str) -> dict[str, bool] | None:
+    """Whether each finished load was retired since; None without a log."""
+    log = read_stored(spark, table_location(warehouse, LOAD_LOG), LOAD_LOG_SCHEMA)
+    if log is None:
+        return None
+    retired = F.max(F.coalesce("is_retired", F.lit(False)))
+    return {r["load_id"]: r["is_retired"] for r in log.groupBy("load_id").agg(retired.alias("is_retired")).collect()}
+
+
+def live_attempts(spark: SparkSession, warehouse: str) -> list[str]:
+    """Folder names of the loads that make up the star: one short line per load, fewer after a compaction."""
+    return sorted(attempt for attempt, retired in (_log(spark, warehouse) or {}).items() if not retired)
 
 
-def forget_loads(spark: SparkSession, warehouse: str) -> None:
-    """Start a full reload: no load counts as finished until it ends."""
-    (spark.createDataFrame([], FINISHED_SCHEMA)
-     .write.mode("overwrite").parquet(table_location(warehouse, FINISHED_LOADS)))
+def new_attempt(load_id: str) -> str:
+    return f"{load_id}.a{uuid.uuid4().hex[:8]}"
+
+
+def load_of(attempt: str) -> str:
+    """The load that an attempt belongs to."""
+    return re.sub(ATTEMPT_SUFFIX, "", attempt)
 
 
 def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     """A stored table with its declared schema; empty when nothing is stored yet.
 
-    Of the star and its flat copy only finished loads are read, so a load that
+    Of the star and its flat copy only live loads are read, so a load that
     was interrupted between two tables shows in none of them.
     """
     schema = ALL_SCHEMAS[name]
@@ -74,32 +111,53 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
         return spark.createDataFrame([], schema)
     if name not in (*STAR_SCHEMAS, "sales_wide"):
         return table
-    finished = read_stored(spark, table_location(warehouse, FINISHED_LOADS), FINISHED_SCHEMA)
-    if finished is None:
-        return table.limit(0)
-    return table.join(finished, "load_id", "left_semi").select(*table.columns)
+    log = _log(spark, warehouse)
+    if log is None and table.take(1):
+        raise ValueError(f"{warehouse} has rows but no log of loads; load it again or record its loads with finish_load")
+    live = table.where(F.col("load_id").isin([attempt for attempt, retired in (log or {}).items() if not retired]))
+    return live.withColumn("load_id", F.regexp_replace("load_id", ATTEMPT_SUFFIX, ""))
+
 
+def data_files(df: DataFrame) -> DataFrame:
+    """(path, size in bytes, year or null) of the files that hold rows of a stored table."""
+    year = F.col("year") if "year" in df.columns else F.lit(None).cast("int")
+    return df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"),
+                     year.alias("year")).distinct()
 
-def write_load(df: DataFrame, warehouse: str, name: str, load_id: str,
-               replace_all: bool = False) -> None:
+
+def delete_retired(spark: SparkSession, warehouse: str) -> list[str]:
+    """Delete the star folders of retired loads that this process wrote; returns those left to delete by hand.
+
+    Queries that were planned before the loads were retired can't be run any more.
+    """
+    left = []
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    for attempt in [attempt for attempt, retired in (_log(spark, warehouse) or {}).items() if retired]:
+        for name in (*STAR_SCHEMAS, "sales_wide"):
+            folder = f"{table_location(warehouse, name)}/load_id={attempt}"
+            path = hadoop.Path(folder)
+            files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+            if folder in _written:
+                files.delete(path, True)
+                _written.discard(folder)
+            elif files.exists(path):
+                left.append(folder)
+    return left
+
+
+def write_load(df: DataFrame, warehouse: str, name: str, load_id: str) -> None:
     """Write ``df`` as load ``load_id`` of table ``name``.
 
-    With ``replace_all`` the whole table is replaced (a full reload).  Else
-    the load's own ``load_id=<id>`` folder is overwritten as a whole, also
+    The load's own ``load_id=<id>`` folder is overwritten as a whole, also
     when ``df`` is empty, so a retried load never keeps rows of an earlier
     attempt, and other loads are untouched.
     """
-    from pyspark.sql import functions as F
-    location = table_location(warehouse, name)
+    folder = f"{table_location(warehouse, name)}/load_id={load_id}"
     inner = [p for p in partitions_of(name) if p != "load_id"]
-    if replace_all:
-        out = df.withColumn("load_id", F.lit(load_id)).select(*column_names(name))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*partitions_of(name)).parquet(location))
-    else:
-        out = df.select(*[c for c in column_names(name) if c != "load_id"])
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(*inner).parquet(f"{location}/load_id={load_id}"))
+    out = df.select(*[c for c in column_names(name) if c != "load_id"])
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*inner).parquet(folder))
+    _written.add(folder)
 
 
 def write_staging(df: DataFrame, warehouse: str, name: str, load_id: str) -> DataFrame:
@@ -111,28 +169,3 @@ def write_staging(df: DataFrame, warehouse: str, name: str, load_id: str) -> Dat
     path = f"{warehouse.rstrip('/')}/_staging/{load_id}/{name}"
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def drop_column(spark: SparkSession, location: str, column: str, scratch: str,
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Rewrite the Parquet table at ``location`` without ``column``.
-
-    Parquet tables have no ``ALTER TABLE DROP COLUMN``, so the table is copied
-    without the column to ``scratch`` (a fresh folder of this run) and then
-    written back over ``location``; reading the copy, not the table being
-    replaced, keeps the rewrite safe.  Returns the rewritten table.
-    """
-    table = spark.read.parquet(location)
-    if column not in table.columns:
-        return table
-    trimmed = table.drop(column)
-    writer = trimmed.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(scratch)
-    copy = spark.read.parquet(scratch)
-    out = copy.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        out = out.partitionBy(*partition_by)
-    out.parquet(location)
-    return spark.read.parquet(location)

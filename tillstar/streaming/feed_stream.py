@@ -175,8 +175,7 @@ class FeedStream:
         self._write(kept, "kept_orders", batch_id)
         if "warehouse" in sinks:
             location = self.warehouse_location()
-            write_star(with_keys(kept), location, self._load_id(batch_id),
-                       replace_all=False, existing=read_star(self.spark, location))
+            write_star(with_keys(kept), location, self._load_id(batch_id))
         if "load_metrics" in sinks:
             self._write(batch_metrics(files, records, flagged, kept), "load_metrics", batch_id)
         for name, delta in aggregate_deltas(kept).items():

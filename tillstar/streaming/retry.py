@@ -49,9 +49,9 @@ def retry_unmatched(spark: SparkSession, output: str, current_master: DataFrame,
     if before is not None:
         kept = kept.unionByName(before.select("order_id"))
     sales = stage(retried_orders(unmatched, current_master, kept), "sales")
-    star = read_star(spark, warehouse)
-    new = stage(with_keys(sales.join(star["fact_sales"].select("order_id"), "order_id", "left_anti")), "new_sales")
-    write_star(new, warehouse, load_id, replace_all=False, existing=star)
+    held = read_star(spark, warehouse)["fact_sales"].select("order_id")
+    new = stage(with_keys(sales.join(held, "order_id", "left_anti")), "new_sales")
+    write_star(new, warehouse, load_id)
     sales.select(*REFRESH_COLUMNS).write.mode("append").parquet(f"{base}/retried_orders")
 
     (unmatched.join(current_master.select("product_id"), "product_id", "left_semi")
