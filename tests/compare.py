@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("pos_feed", "product_master", "loaded_orders")
+TABLES = ("pos_feed", "product_master", "loaded_orders", "store_uploads")
 
 
 def data_dir(scale: str) -> str:
@@ -36,6 +36,8 @@ def canonical(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if isinstance(value, list):
+        return tuple(map(canonical, value))
     if isinstance(value, int):
         return float(value) if abs(value) < 2**53 else value
     return value

@@ -5,7 +5,7 @@ delivered lines to the sales as a WITH clause; each ``<query>.sql`` beside
 a query's code (``plans/sql``, ``streaming/sql``, ``sources/sql``) continues that clause with
 the query's own SELECT, or with further common table expressions when it
 starts with a comma.  The tables are
-expected as views named ``pos_feed``, ``product_master`` and
+expected as views named ``pos_feed``, ``product_master``, ``store_uploads`` and
 ``loaded_orders``.  Tests run these statements and compare the results with
 the Spark jobs.
 """

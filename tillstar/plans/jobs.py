@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import audit, enrich, master, orders, validate
 from tillstar.operators.star import DIMENSION_COLUMNS, FACT_COLUMNS
-from tillstar.plans import approx, profiles, reports, warehouse
+from tillstar.plans import approx, forecast, insights, profiles, reports, warehouse
 from tillstar.session import new_scratch_dir, scratch_path
 from tillstar.sources import line_tables as lt
 from tillstar.sources import warehouse_tables as wt
@@ -33,7 +33,7 @@ def master_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lt.product_master(spark, tables_dir)
 
 
-def _signature(spark: SparkSession, tables_dir: str, *names: str) -> str:
+def table_signature(spark: SparkSession, tables_dir: str, *names: str) -> str:
     """Changes whenever a file of the named tables is added, removed or replaced."""
     files = [tuple(r) for name in names for r in
              spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -48,7 +48,7 @@ def _records(spark: SparkSession, tables_dir: str, name: str, parse) -> DataFram
     from evaluating the parse twice (once inside a pushed-down validity filter,
     once for the columns).
     """
-    location = scratch_path(spark, "records", _signature(spark, tables_dir, name))
+    location = scratch_path(spark, "records", table_signature(spark, tables_dir, name))
     if wt.read_stored(spark, f"{location}/{_MANIFEST}") is None:
         parse(lt.read_table(spark, tables_dir, name)).write.mode("overwrite").parquet(f"{location}/{name}")
         _mark_complete(spark, location, tables_dir)
@@ -106,7 +106,7 @@ def warehouse_of(spark: SparkSession, tables_dir: str) -> str:
     A manifest written after the last table marks a complete load; without
     it (first use, or an interrupted load) the load runs again from scratch.
     """
-    location = scratch_path(spark, "warehouses", _signature(spark, tables_dir, "pos_feed", "product_master"))
+    location = scratch_path(spark, "warehouses", table_signature(spark, tables_dir, "pos_feed", "product_master"))
     if wt.read_stored(spark, f"{location}/{_MANIFEST}") is None:
         warehouse.load_warehouse_batch(spark, feed(spark, tables_dir),
                                        master_lines(spark, tables_dir), location)
@@ -300,6 +300,27 @@ def register_report_views_job(spark, tables_dir):
     return reports.register_report_views(flat_sales(spark, tables_dir))
 
 
+def price_change_impact_job(spark, tables_dir):
+    return insights.price_change_impact(stored_sales(spark, tables_dir), master_records(spark, tables_dir))
+
+
+def products_bought_together_job(spark, tables_dir):
+    return insights.products_bought_together(stored_sales(spark, tables_dir))
+
+
+def late_order_repairs_job(spark, tables_dir):
+    return insights.late_order_repairs(valid_transactions(spark, tables_dir), stored_sales(spark, tables_dir))
+
+
+def store_delivery_health_job(spark, tables_dir):
+    return insights.store_delivery_health(lt.read_table(spark, tables_dir, "store_uploads"), feed(spark, tables_dir),
+                                          enriched(spark, tables_dir))
+
+
+def forecast_product_demand_job(spark, tables_dir):
+    return forecast.forecast_product_demand(stored_sales(spark, tables_dir))
+
+
 def _on_wide(report):
     def job(spark, tables_dir):
         sales = report(flat_sales(spark, tables_dir))

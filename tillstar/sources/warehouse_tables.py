@@ -118,13 +118,6 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return live.withColumn("load_id", F.regexp_replace("load_id", ATTEMPT_SUFFIX, ""))
 
 
-def data_files(df: DataFrame) -> DataFrame:
-    """(path, size in bytes, year or null) of the files that hold rows of a stored table."""
-    year = F.col("year") if "year" in df.columns else F.lit(None).cast("int")
-    return df.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes"),
-                     year.alias("year")).distinct()
-
-
 def delete_retired(spark: SparkSession, warehouse: str) -> list[str]:
     """Delete the star folders of retired loads that this process wrote; returns those left to delete by hand.
 
