@@ -1,8 +1,9 @@
 """Conversations as training text whose turns can be read back exactly.
 
-A turn is written ``### role: text</turn>`` and a line end. The text is first written
-as it is; the result is parsed again, and a turn that does not come back the same gets
-its control characters escaped with a backslash.
+A turn is written ``### role: text</turn>`` and a line end. A text that holds one of
+these marks gets its control characters escaped with a backslash, so no text can pose as
+a turn. Others are written as they are; the result is parsed again, and a turn that does
+not come back the same is escaped too.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", "</turn>\n"
 _TURN = re.compile(r"### ((?:\\.|[^\\:])*): (.*?)(?<!\\)((?:\\\\)*)</turn>\n", re.S)
+_MARK = re.compile(r"###|(?<!\\)</turn>")
 _CONTROL = re.compile(r"[\\<#:]")
 _ESCAPED = re.compile(r"\\([\\<#:])")
 
@@ -44,6 +46,8 @@ def unescape(text: str) -> str:
 
 
 def _comes_back(role: str, text: str, source: Turn) -> bool:
+    if _MARK.search(role) or _MARK.search(text):
+        return False
     try:
         return [t[:2] for t in parse(f"{OPEN}{role}: {text}{CLOSE}")] == [source]
     except ValueError:

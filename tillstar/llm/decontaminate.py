@@ -107,6 +107,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, share: fl
     as often as they occur in ``docs``.
     """
     context = docs.sparkSession.sparkContext
+    items = items.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     keys = stage(item_keys(items, width))
     bands = sorted(r["band"] for r in keys.select("band").distinct().collect())
     wanted = context.broadcast(build_filter(keys.select("key").distinct()))
@@ -134,7 +135,7 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, share: fl
              .select("row", "item_id").distinct())
     candidates = (pairs.join(hits.select("row", "doc_id", "text"), "row")
                   .join(items.select("item_id", F.col("text").alias("item_text")), "item_id"))
-    found = stage(candidates.select("row", "doc_id", "text", "item_id", "item_text").where("trim(item_text) <> ''")
+    found = stage(candidates.select("row", "doc_id", "text", "item_id", "item_text")
                   .mapInArrow(_contained(width, share), "doc_id long, item_id long, containment double"))
     release(keys, hits)
     return found

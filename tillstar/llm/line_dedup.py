@@ -70,8 +70,9 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     new ones are replaced.
     """
     docs = docs.drop("n_lines", "n_removed")
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()))
-    lines = (rows.select("_row", "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("at", "line"))
+    rows = stage(docs.select(F.struct(*docs.columns).alias("document"), F.monotonically_increasing_id().alias("_row")))
+    text = F.col("document.text")
+    lines = (rows.select("_row", "document.doc_id", F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
              .where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line")))
     signed = stage(lines.select("_row", "doc_id", "at", "line_id",
                                 signature(F.col("line")).alias("signature")))
@@ -95,9 +96,9 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
              .where("n > 1").select("component", "first"))
     removed = (placed.join(first, "component").where("place <> first")
                .groupBy(F.col("place._row").alias("_row")).agg(F.collect_list("place.at").alias("_removed")))
-    kept = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("_removed", i))
+    kept = F.filter(F.split(text, "\n", -1), lambda _, i: ~F.array_contains("_removed", i))
     return rows.join(removed, "_row", "left").select(
-        *(c if c != "text" else F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text")
-          for c in docs.columns),
-        F.when(F.length("text") > 0, F.size(F.split("text", "\n", -1))).otherwise(0).alias("n_lines"),
+        *(F.col("document")[c].alias(c) if c != "text" else
+          F.when(F.col("_removed").isNull(), text).otherwise(F.array_join(kept, "\n")).alias("text") for c in docs.columns),
+        F.when(F.length(text) > 0, F.size(F.split(text, "\n", -1))).otherwise(0).alias("n_lines"),
         F.when(F.col("_removed").isNull(), 0).otherwise(F.size("_removed")).alias("n_removed"))

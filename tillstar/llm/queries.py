@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm import (collocations, decontaminate, jaccard_join, line_dedup, personal_data, secret_scan,
+from tillstar.llm import (chat_format, collocations, decontaminate, jaccard_join, line_dedup, personal_data, secret_scan,
                           source_mixing, substring_dedup, token_counts, toxicity, vector_search, whitening)
 
 TOKENIZER_MODEL = "piece_bpe_32k.model"
@@ -45,6 +46,20 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation as read back from its formatted text."""
+    def sha256(text: str) -> str:
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    def summary(turns: list[chat_format.Turn], learned: list[str], formatted: str) -> dict:
+        loss = "".join(learned)
+        return {"n_turns": len(turns), "turns_sha256": sha256("".join(f"{role}\n{text}\n" for role, text in turns)),
+                "loss_chars": len(loss), "loss_sha256": sha256(loss), "formatted_chars": len(formatted)}
+    return chat_format.read_back(
+        chat_format.format_conversations(conversations), summary,
+        "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that share four fifths of their word shingles."""
     return jaccard_join.similar_documents(_table(spark, folder, "documents"))

@@ -82,10 +82,11 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     """
     new = ("source_block", "slot", "on_target")
     docs = docs.drop(*new)
-    keyed = docs.withColumns({
-        "_size": F.greatest(F.coalesce(F.length("text"), F.lit(1)), F.lit(1)).cast("long"),
-        "_source": F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-")),
-        "_order": F.xxhash64("doc_id", "text")})
+    keyed = docs.select(
+        F.struct(*docs.columns).alias("document"), "doc_id",
+        F.greatest(F.coalesce(F.length("text"), F.lit(1)), F.lit(1)).cast("long").alias("_size"),
+        F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit("-")).alias("_source"),
+        F.xxhash64("doc_id", "text").alias("_order"))
     keyed = keyed.withColumn("_bucket", F.pmod("_order", F.lit(BUCKETS)))
 
     sums = stage(keyed.groupBy("_source", "_bucket").agg(F.sum("_size").alias("_sum")))
@@ -109,4 +110,4 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, power:
     return (keyed.join(offsets, ["_source", "_bucket"])
             .withColumn("source_block", F.floor(start / block_chars))
             .join(places, ["_source", "source_block"])
-            .select(*docs.columns, *new))
+            .select("document.*", *new))

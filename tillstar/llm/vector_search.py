@@ -80,7 +80,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: int = 256)
     """
     spark = vectors.sparkSession
     usable = [F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding")]
-    queries = stage(queries.select(*usable).where("vec_id is not null and embedding is not null")
+    finite = F.forall("embedding", lambda c: F.coalesce(F.abs(c) < float("inf"), F.lit(False)))
+    queries = stage(queries.select(*usable).where(F.col("vec_id").isNotNull() & finite)
                     .groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
     schema = "query_id long, vec_id long, score long"
     blocks = -(-queries.count() // QUERY_BLOCK)
