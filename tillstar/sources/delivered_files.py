@@ -1,16 +1,17 @@
 """Folders of delivered CSV files, read as delivered lines.
 
-A delivered file is read whole with an explicit one-column text schema and
-split into its lines, so every line keeps its 1-based line number; the
-file's name and modification time (its arrival) come from the file
-metadata.  A file is the unit of delivery and is never split across tasks.
+Every line keeps its 1-based line number; the file's name and modification
+time (its arrival) come from the file metadata.  A folder is read in splits,
+so several tasks share a large file: lines are counted per split, and the
+counts of the splits before give each one its first line number.  A stream
+takes small files whole and splits them into lines within its batch.
 Line 1 (the header) and blank lines are dropped later, with the data-line
 rules shared with the line tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.schemas import TEXT_FILE_SCHEMA
@@ -18,6 +19,8 @@ from tillstar.sources.line_tables import read_feed_lines, read_master_lines
 
 DELIVERED_PATTERN = "*.csv"
 NO_AGE_LIMIT = "36500d"
+# The lower 33 bits of Spark's increasing ids count the rows of a task.
+ROW_IN_TASK = (1 << 33) - 1
 
 
 def _file_columns(files: DataFrame) -> DataFrame:
@@ -26,13 +29,6 @@ def _file_columns(files: DataFrame) -> DataFrame:
                         F.col("value").alias("content"))
 
 
-def read_files(spark: SparkSession, folder: str, pattern: str = DELIVERED_PATTERN) -> DataFrame:
-    """One row per delivered file: source_file, received_at and the whole content."""
-    files = (spark.read.schema(TEXT_FILE_SCHEMA).format("text").option("wholetext", "true")
-             .option("pathGlobFilter", pattern).load(folder))
-    return _file_columns(files)
-
-
 def stream_files(spark: SparkSession, folder: str, max_files_per_batch: int = 100,
                  pattern: str = DELIVERED_PATTERN) -> DataFrame:
     """Streaming DataFrame of newly arrived files, oldest first, bounded per batch.
@@ -64,7 +60,25 @@ def lines_of_files(files: DataFrame) -> DataFrame:
 
 def read_delivered_lines(spark: SparkSession, folder: str,
                          pattern: str = DELIVERED_PATTERN) -> DataFrame:
-    return lines_of_files(read_files(spark, folder, pattern))
+    """Delivered lines (source_file, line_no, received_at, line) of a folder's files, split over tasks.
+
+    A task reads the lines of a split in order, so their places in the task differ
+    from their places in the split by the same number, the smallest of them.
+    Both scans of the folder cut it into the same splits.
+    """
+    lines = (spark.read.schema(TEXT_FILE_SCHEMA).format("text").option("lineSep", "\n")
+             .option("pathGlobFilter", pattern).load(folder)
+             .select(F.col("_metadata.file_name").alias("source_file"),
+                     F.col("_metadata.file_modification_time").alias("received_at"),
+                     F.col("_metadata.file_path").alias("_path"), F.col("_metadata.file_block_start").alias("_split"),
+                     F.monotonically_increasing_id().bitwiseAND(F.lit(ROW_IN_TASK)).alias("_place"),
+                     F.regexp_replace("value", r"\r$", "").alias("line")))
+    splits = lines.groupBy("_path", "_split").agg(F.min("_place").alias("_first"), F.count("*").alias("_lines"))
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_split", (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1)
+                            .alias("_offset"))
+    return lines.join(offsets, ["_path", "_split"]).select(
+        "source_file", (F.col("_place") + F.col("_offset")).cast("int").alias("line_no"), "received_at", "line")
 
 
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
