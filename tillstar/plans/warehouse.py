@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.operators import enrich, master, orders, star, validate
 from tillstar.operators.keys import with_keys
 from tillstar.schemas import STAR_SCHEMAS, STAR_TABLES
+from tillstar.sources import order_registry
 from tillstar.sources import warehouse_tables as wt
 
 BATCH_LOAD_ID = "full"
@@ -99,7 +100,8 @@ def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str) -> None:
     # The fact and its flat copy come from the same rows, after every dimension.
     run_concurrently(
         lambda: wt.write_load(tables["fact_sales"], warehouse, "fact_sales", attempt),
-        lambda: wt.write_load(keyed_sales, warehouse, "sales_wide", attempt))
+        lambda: wt.write_load(keyed_sales, warehouse, "sales_wide", attempt),
+        lambda: wt.write_load(order_registry.by_range(keyed_sales), warehouse, "order_ids", attempt))
     wt.finish_load(spark, warehouse, attempt, earlier)
 
 
@@ -136,8 +138,8 @@ def load_warehouse_batch(spark: SparkSession, feed_lines: DataFrame, master_line
     """
     keyed = prepare_sales(feed_lines, master_lines, warehouse, BATCH_LOAD_ID)
     if any(wt.load_of(attempt) != BATCH_LOAD_ID for attempt in wt.live_attempts(spark, warehouse)):
-        held = read_star(spark, warehouse)["fact_sales"].where(F.col("load_id") != BATCH_LOAD_ID)
-        keyed = wt.write_staging(keyed.join(held.select("order_id"), "order_id", "left_anti"), warehouse,
+        held = order_registry.held_orders(spark, warehouse, keyed, except_load=BATCH_LOAD_ID)
+        keyed = wt.write_staging(keyed.join(held, "order_id", "left_anti"), warehouse,
                                  "new_sales", BATCH_LOAD_ID)
     write_star(keyed, warehouse, BATCH_LOAD_ID)
     return sales_wide(spark, warehouse)
@@ -164,7 +166,7 @@ def load_warehouse_incremental(spark: SparkSession, feed_lines: DataFrame,
     """
     load_id = load_id or f"inc-{uuid.uuid4().hex[:12]}"
     sales = prepare_sales(feed_lines, master_lines, warehouse, load_id)
-    held = read_star(spark, warehouse)["fact_sales"].where(F.col("load_id") != load_id).select("order_id")
+    held = order_registry.held_orders(spark, warehouse, sales, except_load=load_id)
     if held_order_ids is not None:
         held = held.unionByName(held_order_ids.select("order_id"))
     keyed = wt.write_staging(sales.join(held, "order_id", "left_anti"), warehouse,

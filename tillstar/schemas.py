@@ -76,6 +76,8 @@ WIDE_SCHEMA = ("order_id bigint, order_ts timestamp_ntz, order_date date, month
 
 SIDE_SCHEMAS = {
     "sales_wide": WIDE_SCHEMA,
+    # Ids of the stored orders by range, so a load looks up only the ranges it touches.
+    "order_ids": "order_id bigint, load_id string, id_range bigint",
     "feed_rejects": "source_file string, line_no int, received_at timestamp, line string, "
                     "reject_reason string, load_id string",
     "master_rejects": "source_file string, line_no int, received_at timestamp, line string, "

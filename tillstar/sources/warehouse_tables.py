@@ -27,6 +27,8 @@ LOAD_LOG_SCHEMA = "load_id string, is_retired boolean"
 # Folders that this process wrote; only these are ever deleted.
 _written: set[str] = set()
 ALL_SCHEMAS = {**STAR_SCHEMAS, **SIDE_SCHEMAS}
+# Tables whose rows count once their load has finished.
+LOGGED_TABLES = (*STAR_SCHEMAS, "sales_wide", "order_ids")
 
 
 def table_location(warehouse: str, name: str) -> str:
@@ -39,8 +41,8 @@ def column_names(name: str) -> list[str]:
 
 
 def partitions_of(name: str) -> list[str]:
-    if name == "sales_wide":
-        return ["load_id", "year"]
+    if name in ("sales_wide", "order_ids"):
+        return ["load_id", "year" if name == "sales_wide" else "id_range"]
     return STAR_PARTITIONS.get(name, ["load_id"])
 
 
@@ -109,7 +111,7 @@ def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     table = read_stored(spark, table_location(warehouse, name), schema)
     if table is None:
         return spark.createDataFrame([], schema)
-    if name not in (*STAR_SCHEMAS, "sales_wide"):
+    if name not in LOGGED_TABLES:
         return table
     log = _log(spark, warehouse)
     if log is None and table.take(1):
@@ -126,7 +128,7 @@ def delete_retired(spark: SparkSession, warehouse: str) -> list[str]:
     left = []
     hadoop = spark._jvm.org.apache.hadoop.fs
     for attempt in [attempt for attempt, retired in (_log(spark, warehouse) or {}).items() if retired]:
-        for name in (*STAR_SCHEMAS, "sales_wide"):
+        for name in LOGGED_TABLES:
             folder = f"{table_location(warehouse, name)}/load_id={attempt}"
             path = hadoop.Path(folder)
             files = path.getFileSystem(spark._jsc.hadoopConfiguration())

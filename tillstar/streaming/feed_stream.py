@@ -10,7 +10,8 @@ each file exactly one effect, across stops and restarts.
 
 State across batches lives in written tables, not in executor memory: the
 order ids kept so far are the ``kept_orders`` table, so a repeat is dropped
-however late it arrives and no watermark applies.  Ids in the stored fact and
+however late it arrives and no watermark applies.  Their ids are kept by range,
+and a batch reads only the ranges it touches.  Ids in the stored fact and
 among the retried orders count as kept too.
 
 Outputs (``sinks``), each below ``output``:
@@ -41,9 +42,9 @@ from tillstar.functions.calendar import lag_minutes
 from tillstar.operators import enrich, orders, validate
 from tillstar.operators.keys import with_keys
 from tillstar.operators.master import first_per_key
-from tillstar.plans.warehouse import read_star, write_star
+from tillstar.plans.warehouse import write_star
 from tillstar.schemas import ARRIVAL_ORDER, MASTER_COLUMNS
-from tillstar.sources import delivered_files
+from tillstar.sources import delivered_files, order_registry
 from tillstar.sources.warehouse_tables import read_stored
 
 ALL_SINKS = frozenset({
@@ -107,12 +108,23 @@ class FeedStream:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def _history(self, name: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-        """Rows that earlier batches wrote to ``name`` (never this batch's own)."""
-        df = read_stored(self.spark, self.table(name))
-        if df is None:
-            return None
-        return df.where(F.col("batch_id") != batch_id).select(*columns)
+    def _kept_ids(self, name: str, batch_id: int) -> DataFrame | None:
+        """(order_id, id_range) that earlier batches kept in ``name`` (never this batch's own).
+
+        An output folder without ids by range gets them once, from the kept rows themselves.
+        """
+        ids = read_stored(self.spark, self.table(f"{name}_ids"))
+        if ids is None:
+            kept = read_stored(self.spark, self.table(name))
+            if kept is None:
+                return None
+            self._write_ids(kept.where(F.col("batch_id") != batch_id), name, -1)
+            ids = read_stored(self.spark, self.table(f"{name}_ids"))
+        return ids.where(F.col("batch_id") != batch_id) if ids is not None else None
+
+    def _write_ids(self, kept: DataFrame, name: str, batch_id: int) -> None:
+        (order_registry.by_range(kept).write.mode("overwrite").partitionBy("id_range")
+         .parquet(self._batch_path(f"{name}_ids", batch_id)))
 
     def warehouse_location(self) -> str:
         return self.warehouse or self.table("warehouse")
@@ -172,6 +184,7 @@ class FeedStream:
 
         kept = self._stage(self._keep_new_orders(enriched, "kept_orders", batch_id),
                            "kept", batch_id)
+        self._write_ids(kept, "kept_orders", batch_id)
         self._write(kept, "kept_orders", batch_id)
         if "warehouse" in sinks:
             location = self.warehouse_location()
@@ -202,16 +215,16 @@ class FeedStream:
         """First row per order id in this batch, unless the id is already held.
 
         Ids are held by earlier batches, by retried orders and, when the stream
-        loads a warehouse, by its stored fact.
+        loads a warehouse, by its stored fact. Only the id ranges of this batch are read.
         """
         first = first_per_key(enriched, "order_id", [F.col(c).asc() for c in ARRIVAL_ORDER])
         sales = orders.add_sale_attributes(first)
-        held = [self._history(history_table, batch_id, ["order_id"]),
+        sales = self._stage(sales, f"new_{history_table}", batch_id)
+        earlier = self._kept_ids(history_table, batch_id)
+        held = [order_registry.in_ranges_of(earlier, sales) if earlier is not None else None,
                 read_stored(self.spark, self.table("retried_orders"))]
         if "warehouse" in self.sinks:
-            held.append(read_star(self.spark, self.warehouse_location())["fact_sales"]
-                        .where(F.col("load_id") != self._load_id(batch_id)))
-        sales = self._stage(sales, f"new_{history_table}", batch_id)
+            held.append(order_registry.held_orders(self.spark, self.warehouse_location(), sales, self._load_id(batch_id)))
         for ids in held:
             if ids is not None:
                 seen = ids.select("order_id").join(sales.select("order_id"), "order_id", "left_semi")
@@ -227,6 +240,8 @@ class FeedStream:
         self._write(asof.where(~F.col("matched")).select(*enrich.TRANSACTION_LINE_COLUMNS),
                     "refresh_unmatched", batch_id)
         kept = self._keep_new_orders(matched, "refresh_kept", batch_id)
+        kept = self._stage(kept, "refresh_kept", batch_id)
+        self._write_ids(kept, "refresh_kept", batch_id)
         self._write(kept, "refresh_kept", batch_id)
 
 

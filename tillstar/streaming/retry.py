@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import orders
 from tillstar.operators.keys import with_keys
-from tillstar.plans.warehouse import read_star, write_star
+from tillstar.plans.warehouse import write_star
 from tillstar.schemas import MASTER_COLUMNS
+from tillstar.sources.order_registry import held_orders
 from tillstar.sources.warehouse_tables import read_stored
 from tillstar.streaming.results import REFRESH_COLUMNS, RETRIED_LINES, refresh_unmatched
 
@@ -49,7 +50,7 @@ def retry_unmatched(spark: SparkSession, output: str, current_master: DataFrame,
     if before is not None:
         kept = kept.unionByName(before.select("order_id"))
     sales = stage(retried_orders(unmatched, current_master, kept), "sales")
-    held = read_star(spark, warehouse)["fact_sales"].select("order_id")
+    held = held_orders(spark, warehouse, sales)
     new = stage(with_keys(sales.join(held, "order_id", "left_anti")), "new_sales")
     write_star(new, warehouse, load_id)
     sales.select(*REFRESH_COLUMNS).write.mode("append").parquet(f"{base}/retried_orders")
