@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillstar.operators import audit, enrich, master, orders, validate
 from tillstar.operators.star import DIMENSION_COLUMNS, FACT_COLUMNS
-from tillstar.plans import approx, forecast, insights, profiles, reports, warehouse
+from tillstar.plans import approx, forecast, insights, profiles, reports, returns, warehouse
 from tillstar.session import new_scratch_dir, scratch_path
 from tillstar.sources import line_tables as lt
 from tillstar.sources import warehouse_tables as wt
@@ -321,6 +321,10 @@ def forecast_product_demand_job(spark, tables_dir):
     return forecast.forecast_product_demand(stored_sales(spark, tables_dir))
 
 
+def predict_customer_return_job(spark, tables_dir):
+    return returns.predict_customer_return(stored_sales(spark, tables_dir))
+
+
 def _on_wide(report):
     def job(spark, tables_dir):
         sales = report(flat_sales(spark, tables_dir))
