@@ -1,6 +1,7 @@
 """Small delivered files written by hand for the tests.
 
-All names, products, prices and orders below are made up for the tests.
+Files, prices, customers and orders below are made up for the tests; the supplier and store
+names are the defaults of the reports that filter by them.
 """
 
 from __future__ import annotations
