@@ -1,7 +1,7 @@
 """Rows that once crashed an operator or gave it a wrong result."""
 
 import corpus_pipeline
-from tillstar.llm import chat_format, decontaminate, line_dedup, source_mixing, vector_search
+from tillstar.llm import chat_format, decontaminate, line_dedup, secret_scan, source_mixing, storage, vector_search
 
 
 def test_no_text_can_pose_as_a_turn():
@@ -43,3 +43,25 @@ def test_columns_named_like_inner_ones_stay(spark, workdir):
 def test_documents_left_with_blank_lines_go(spark, workdir):
     docs = spark.createDataFrame([(1, "a line that repeats"), (2, "a line that repeats\n\n \n"), (3, "\n")], "doc_id long, text string")
     assert sorted(r["doc_id"] for r in corpus_pipeline.drop_repeated_lines(spark, docs, workdir).collect()) == [1, 3]
+
+
+def test_texts_with_thousands_of_secrets(spark):
+    # Made-up credentials.
+    line, token = "token=abcdefgh é ", "aB3" + "xY9z" * 7
+    docs = spark.createDataFrame([(1, line * 20_000 + token, "s"), (2, f"secret: ab {token}/{'0af' * 9}", "s")],
+                                 "doc_id long, text string, source string")
+    spans = {r["doc_id"]: [(s["start"], s["end"], s["kind"]) for s in r["spans"]] for r in secret_scan.find_secrets(docs).collect()}
+    n = len(line)
+    assert spans[1] == [(i * n, i * n + 14, "assign") for i in range(20_000)] + [(20_000 * n, 20_000 * n + 31, "live")]
+    assert spans[2] == [(43, 70, "hex")]
+
+
+def test_tables_staged_on_the_way_are_deleted(spark):
+    inner = []
+
+    def build():
+        inner.append(storage.stage(spark.range(5)))
+        return inner[0].where("id > 2")
+    result = storage.materialize(build)
+    assert sorted(r["id"] for r in result.collect()) == [3, 4]
+    assert "_staged_path" not in inner[0].__dict__ and storage.materialize(lambda: result) is result

@@ -11,7 +11,7 @@ the first three kinds, which are always reported.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.storage import stage
@@ -22,29 +22,34 @@ PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24
 KINDS = ("assign", "access", "hex")
 
 
-def matches(text: Column, kind: str) -> Column:
-    """Array of (start, end, kind, value) of a kind's leftmost matches, in characters, end exclusive.
-
-    Cutting the text at its matches gives the lengths of what lies between them, from
-    which the positions add up.
-    """
+def pieces(text: Column, kind: str) -> Column:
+    """A kind's leftmost matches in order: each value, and how many characters lie between it and the one before."""
     pattern = PATTERNS[kind]
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("value"))
-    empty = F.array().cast("array<struct<start: int, end: int, kind: string, value: string>>")
+    gaps = F.transform(F.split(text, pattern, -1), F.length)
+    found = F.arrays_zip(gaps.alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
+    return F.when(text.rlike(pattern), F.filter(found, lambda p: p["value"].isNotNull())).otherwise(
+        F.array().cast("array<struct<gap: int, value: string>>"))
+
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["gap"])
-        end = start + F.length(pair["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"), pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    spans = F.aggregate(F.filter(pairs, lambda p: p["value"].isNotNull()), start, add, lambda s: s["spans"])
-    if kind == "assign":
-        spans = F.filter(spans, lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 2)) >= 6)
-    if kind == "live":
-        spans = F.filter(spans, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]"))
-    return F.when(text.rlike(pattern), spans).otherwise(empty)
+def _placed(scanned: DataFrame) -> DataFrame:
+    """(row, owner, kind, value, start, end, covered) of every secret, in characters, end exclusive.
+
+    ``covered`` marks values of kind ``live`` that overlap a secret of another kind.
+    """
+    found = (scanned.select("row", "owner", F.explode("kinds").alias("k"))
+             .select("row", "owner", "k.kind", F.posexplode("k.found").alias("at", "piece"))
+             .repartition("row").select("row", "owner", "kind", "at", "piece.gap", "piece.value"))
+    so_far = Window.partitionBy("row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    value, kind = F.col("value"), F.col("kind")
+    secrets = (found.withColumn("end", F.sum(F.col("gap") + F.length("value")).over(so_far).cast("int"))
+               .withColumn("start", F.col("end") - F.length("value"))
+               .where((kind != "assign") | (F.length(F.regexp_extract(value, ASSIGN, 2)) >= 6))
+               .where((kind != "live") | (value.rlike("[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]"))))
+    is_live = kind == "live"
+    begun = (Window.partitionBy("row").orderBy(F.when(is_live, F.col("end")).otherwise(F.col("start")))
+             .rangeBetween(Window.unboundedPreceding, -1))
+    reach = F.max(F.when(~is_live, F.col("end"))).over(begun)
+    return secrets.withColumn("covered", is_live & F.coalesce(reach > F.col("start"), F.lit(False)))
 
 
 def find_secrets(docs: DataFrame, live_owners: int = 2) -> DataFrame:
@@ -56,23 +61,21 @@ def find_secrets(docs: DataFrame, live_owners: int = 2) -> DataFrame:
     only returned if they are no example and overlap no other span. A null text has no secrets; a null source is one owner.
     """
     text = F.coalesce("text", F.lit(""))
-    spans = F.concat(*(matches(text, kind) for kind in (*KINDS, "live")))
+    kinds = F.array(*(F.struct(F.lit(kind).alias("kind"), pieces(text, kind).alias("found")) for kind in PATTERNS))
     scanned = stage(docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-                                F.coalesce(F.col("source").cast("string"), F.lit("")).alias("owner"), spans.alias("spans")))
-    value = F.when(F.col("s.kind") == "assign", F.regexp_extract("s.value", ASSIGN, 2)).otherwise(F.col("s.value"))
-    candidates = (scanned.select("row", "owner", F.posexplode("spans").alias("at", "s"))
-                  .select("row", "owner", "s.start", "s.end", "s.kind", F.sha2(value, 256).alias("secret")))
+                                F.coalesce(F.col("source").cast("string"), F.lit("")).alias("owner"), kinds.alias("kinds")))
+    value = F.when(F.col("kind") == "assign", F.regexp_extract("value", ASSIGN, 2)).otherwise(F.col("value"))
+    candidates = stage(_placed(scanned).select("row", "owner", "start", "end", "kind", "covered", F.sha2(value, 256).alias("secret")))
     counts = (candidates.groupBy("secret", "owner", "row").agg(F.lit(1).alias("one"))
               .groupBy("secret", "owner").agg(F.count("*").alias("n"))
               .groupBy("secret").agg(F.sum("n").alias("n_docs"), F.count("*").alias("n_owners")))
     judged = (candidates.join(counts, "secret")
               .withColumn("is_example", F.col("n_owners") > live_owners)
+              .where("kind <> 'live' or not (is_example or covered)")
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
                   "start", F.expr("array_position(array('assign', 'access', 'hex', 'live'), kind)").alias("order"),
                   "end", "kind", "n_docs", "n_owners", "is_example"))).alias("spans")))
-    kept = F.filter("spans", lambda s: (s["kind"] != "live") | (~s["is_example"] & ~F.exists(
-        "spans", lambda t: (t["kind"] != "live") & (t["start"] < s["end"]) & (s["start"] < t["end"]))))
     return (scanned.select("row", "doc_id").join(judged, "row", "left")
-            .select("doc_id", F.coalesce(kept, F.expr(
+            .select("doc_id", F.coalesce("spans", F.expr(
                 "cast(array() as array<struct<start: int, order: bigint, end: int, kind: string, n_docs: bigint, "
                 "n_owners: bigint, is_example: boolean>>)")).alias("spans")))

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.session import scratch_path
 
+_inner: ContextVar[list[DataFrame] | None] = ContextVar("inner tables", default=None)
+
 
 def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
@@ -16,12 +20,18 @@ def stage(df: DataFrame) -> DataFrame:
     executors that may be lost.
     """
     path = scratch_path(df.sparkSession, f"stage-{uuid.uuid4().hex}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     staged = df.sparkSession.read.schema(df.schema).parquet(path)
     staged._staged_path = path
+    _record(staged)
     return staged
 
 
+def _record(staged: DataFrame) -> None:
+    if (made := _inner.get()) is not None:
+        made.append(staged)
+
+
 def release(*staged: DataFrame) -> None:
     """Delete tables made by :func:`stage` once nothing reads them any more."""
     for df in staged:
@@ -30,3 +40,17 @@ def release(*staged: DataFrame) -> None:
             spark: SparkSession = df.sparkSession
             target = spark._jvm.org.apache.hadoop.fs.Path(path)
             target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def materialize(build: Callable[[], DataFrame]) -> DataFrame:
+    """The staged result of ``build``; all other tables that it staged are deleted."""
+    made: list[DataFrame] = []
+    token = _inner.set(made)
+    try:
+        built = build()
+        result = built if "_staged_path" in built.__dict__ else stage(built)
+    finally:
+        _inner.reset(token)
+    release(*(df for df in made if df is not result))
+    _record(result)
+    return result
