@@ -103,15 +103,22 @@ def repeated_windows(rows: DataFrame, length: int, keep_first: bool) -> DataFram
         row = r.row[hit]
         return th.signed(r.anchor[hit]), ids[row], r.lo[hit] - offsets[row], r.hi[hit] - offsets[row]
 
-    def single_windows(r: Runs, ids: np.ndarray, offsets: np.ndarray) -> tuple:
+    def single_windows(r: Runs, *_) -> tuple:
+        return (th.signed(r.windows(np.flatnonzero(may_differ.value(r.anchor)))[2]),)
+
+    repeated = stage(_scan(rows, length, single_windows, "group long").groupBy("group").count()
+                     .where("count > 1").select("group"))
+    may_repeat = context.broadcast(build_filter(repeated))
+
+    def repeated_single_windows(r: Runs, ids: np.ndarray, offsets: np.ndarray) -> tuple:
         run, start, content = r.windows(np.flatnonzero(may_differ.value(r.anchor)))
-        row = r.row[run]
-        return th.signed(content), ids[row], start - offsets[row]
+        hit = may_repeat.value(content)
+        row = r.row[run[hit]]
+        return th.signed(content[hit]), ids[row], start[hit] - offsets[row]
 
     runs = _scan(rows, length, whole_runs, "group long, row long, lo long, hi long").join(
         equal.withColumnRenamed("anchor", "group"), "group")
-    windows = _scan(rows, length, single_windows, "group long, row long, lo long")
-    repeated = stage(windows.groupBy("group").count().where("count > 1").select("group"))
+    windows = _scan(rows, length, repeated_single_windows, "group long, row long, lo long")
     windows = windows.join(repeated, "group").withColumn("hi", F.col("lo") + 1)
     found = runs.unionByName(windows)
     if keep_first:
