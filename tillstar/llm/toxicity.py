@@ -24,7 +24,6 @@ from tillstar.llm.storage import release, stage
 
 U64 = np.uint64
 MAX_LABELLED = 20_000
-MAX_WORDS = 50_000
 MIN_GROUPS = 4
 MIN_ASSOCIATION = 1.0
 STANDARD_ERRORS = 2.5
@@ -174,7 +173,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     ``docs`` has columns doc_id and text, ``labels`` doc_id and toxic (0 or 1; others and
     nulls are left out; of several labels the highest counts). Copies of a text count once
     for a word's association, which is the log ratio of its rates in toxic and clean texts,
-    less ``STANDARD_ERRORS`` of them.
+    less ``STANDARD_ERRORS`` of them. Every word of these documents whose association is
+    sure enough is kept, so only the sample bounds the size of the model.
     """
     chosen = (labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").cast("long").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
@@ -186,7 +186,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
                         - F.log((F.col("c") + 0.5) / (groups.get(0, 0) + 1))
                         - STANDARD_ERRORS * F.sqrt(1 / (F.col("t") + 0.5) + 1 / (F.col("c") + 0.5)))
             .where((F.col("t") >= MIN_GROUPS) & (F.col("association") >= MIN_ASSOCIATION))
-            .orderBy(F.desc("association"), "word").limit(MAX_WORDS).toArrow())
+            .select("word", "association").toArrow())
     known = held["word"].to_numpy().view(U64)
     order = np.argsort(known)
     known, associations = known[order], held["association"].to_numpy()[order]
