@@ -74,23 +74,19 @@ def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     text = F.col("document.text")
     lines = (rows.select("_row", "document.doc_id", F.posexplode(F.split(text, "\n", -1)).alias("at", "line"))
              .where(F.trim("line") != "").withColumn("line_id", F.xxhash64("line")))
-    signed = stage(lines.select("_row", "doc_id", "at", "line_id",
-                                signature(F.col("line")).alias("signature")))
-
-    distinct = stage(signed.groupBy("line_id").agg(F.first("signature").alias("signature")))
-    banded = distinct.select(F.col("line_id").alias("node"), F.explode(bands(F.col("signature"))).alias("bucket"))
+    places = stage(lines.select("_row", "doc_id", "at", "line_id"))
+    texts = stage(lines.select("line_id", "line").dropDuplicates(["line_id"]))
+    signed = stage(texts.select("line_id", signature(F.col("line")).alias("signature")))
+    banded = signed.select(F.col("line_id").alias("node"), F.explode(bands(F.col("signature"))).alias("bucket"))
     shared = stage(banded.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = stage(banded.join(shared, "bucket").select("bucket", "node"))
-    wanted = members.select(F.col("node").alias("line_id")).distinct()
-    texts = stage(lines.select("line_id", "line").join(wanted, "line_id").dropDuplicates(["line_id"]))
     sketches = stage(texts.select(F.col("line_id").alias("node"), F.explode(shingles(F.col("line"))).alias("shingle"))
                      .groupBy("node").agg(F.count("*").alias("size"), *parities(F.col("shingle"))))
-    release(distinct, shared)
+    release(signed, shared)
     components = link_buckets(members, sketches, _similar(texts, threshold), threshold)
     release(members, texts, sketches)
 
-    placed = (signed.select("_row", "doc_id", "at", "line_id")
-              .join(components.withColumnRenamed("node", "line_id"), "line_id", "left")
+    placed = (places.join(components.withColumnRenamed("node", "line_id"), "line_id", "left")
               .select(F.coalesce("component", "line_id").alias("component"), F.struct("doc_id", "_row", "at").alias("place")))
     first = (placed.groupBy("component").agg(F.min("place").alias("first"), F.count("*").alias("n"))
              .where("n > 1").select("component", "first"))

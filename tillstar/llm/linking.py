@@ -68,6 +68,13 @@ def _may_link(threshold: float) -> Column:
             <= (F.col("size") + F.col("size_b")) * (1 - threshold) + 1e-6)
 
 
+def _possible(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose sketches allow the similarity ``threshold``."""
+    others = sketches.select(F.col("node").alias("b"), *(F.col(c).alias(f"{c}_b") for c in ("size", *PARITIES)))
+    return (pairs.join(sketches.withColumnRenamed("node", "a"), "a").join(others, "b")
+            .where(_may_link(threshold)).select("a", "b"))
+
+
 def _roots(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component): the end of the path of links (a, b) from every node, at most one from each."""
     labels = stage(nodes.join(links.withColumnRenamed("a", "node"), "node", "left")
@@ -92,8 +99,8 @@ def link_buckets(members: DataFrame, sketches: DataFrame, linked: Callable[[Data
     tested against hubs, the nodes that share buckets with most others, such as the original
     among edited copies. First every node meets its best hub; then only buckets that still
     span several components go on, each time with many times as many hubs, until every pair
-    across components of a bucket has been tested. Sketches rule out most of these pairs inside
-    the join. Returns (node, component) for all nodes.
+    across components of a bucket has been tested. Sketches rule out most pairs before anything
+    larger is read for them. Returns (node, component) for all nodes.
     """
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n"))
     weights = members.join(sizes, "bucket").groupBy("node").agg(F.struct(F.sum("n"), "node").alias("weight"))
@@ -101,8 +108,9 @@ def link_buckets(members: DataFrame, sketches: DataFrame, linked: Callable[[Data
     hubs = members.groupBy("bucket").agg(F.max("weight").alias("hub"))
     best = stage(members.join(hubs, "bucket").groupBy("node").agg(F.max("hub").alias("hub"))
                  .select(F.col("node").alias("a"), F.col("hub.node").alias("b")))
-    components = _roots(best.select(F.col("a").alias("node")), linked(best.where("a <> b")))
-    release(best)
+    possible = stage(_possible(best.where("a <> b"), sketches, threshold))
+    components = _roots(best.select(F.col("a").alias("node")), linked(possible))
+    release(best, possible)
     first, n_hubs = 0, MORE_HUBS
     while True:
         labelled = members.join(components.select("node", "component"), "node")
@@ -116,7 +124,7 @@ def link_buckets(members: DataFrame, sketches: DataFrame, linked: Callable[[Data
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight")))
         hubs = (rest.withColumn("rank", rank).where(F.col("rank") <= first + n_hubs).where(F.col("rank") > first)
                 .select("bucket", *(F.col(c).alias(f"{c}_b") for c in ("node", "component", "size", *PARITIES))))
-        pairs = (rest.join(hubs, (rest["bucket"] == hubs["bucket"]) & (F.col("component") != F.col("component_b"))
+        pairs = stage(rest.join(hubs, (rest["bucket"] == hubs["bucket"]) & (F.col("component") != F.col("component_b"))
                            & _may_link(threshold))
                  .select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct())
         label = [components.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"]
@@ -128,5 +136,5 @@ def link_buckets(members: DataFrame, sketches: DataFrame, linked: Callable[[Data
             components = stage(old.join(merged, "component", "left")
                                .select("node", F.coalesce("into", "component").alias("component")))
             release(old)
-        release(rest, more)
+        release(rest, pairs, more)
         first, n_hubs = first + n_hubs, MORE_HUBS * n_hubs
