@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.session import scratch_path
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _inner: ContextVar[list[DataFrame] | None] = ContextVar("inner tables", default=None)
 
 
@@ -17,10 +19,17 @@ def stage(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet below the session's checkpoint folder and read it back.
 
     This cuts the lineage: later steps neither repeat the work nor depend on
-    executors that may be lost.
+    executors that may be lost. The shuffle files of the write are deleted with its end,
+    as only the table is read from then on.
     """
     path = scratch_path(df.sparkSession, f"stage-{uuid.uuid4().hex}")
-    df.write.option("compression", "zstd").parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     staged = df.sparkSession.read.schema(df.schema).parquet(path)
     staged._staged_path = path
     _record(staged)
