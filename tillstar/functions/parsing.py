@@ -15,6 +15,9 @@ from tillstar.functions.csv_fields import trim_blanks
 INTEGER_TEXT = r"\A-?[0-9]+\z"
 # MM/dd/yy HH:mm with two-digit parts; the year means 20yy.
 ORDER_TS_TEXT = r"\A([0-9]{2})/([0-9]{2})/([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
+# The same without padding, and with the year first.
+LOOSE_ORDER_TS_TEXT = r"\A([0-9]{1,2})/([0-9]{1,2})/([0-9]{2}) ([0-9]{1,2}):([0-9]{2})\z"
+ISO_ORDER_TS_TEXT = r"\A([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2})\z"
 # Up to eight digits, an optional point with at most two decimals, optional sign.
 PRICE_TEXT = r"\A[+-]?[0-9]{1,8}(\.[0-9]{0,2})?\z"
 
@@ -42,6 +45,16 @@ def parse_order_ts(text: Column) -> Column:
     return F.when(text.rlike(ORDER_TS_TEXT), ts)
 
 
+def parse_any_order_ts(text: Column) -> Column:
+    """An order time in any of the written forms: padded or not, or ``yyyy-MM-dd HH:mm``."""
+    def parsed(pattern: str, first_year: int, year: int, month: int, day: int) -> Column:
+        def part(group: int) -> Column:
+            return F.regexp_extract(text, pattern, group).try_cast("int")
+        return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(
+            F.lit(first_year) + part(year), part(month), part(day), part(4), part(5), F.lit(0)))
+    return F.coalesce(parsed(LOOSE_ORDER_TS_TEXT, 2000, 3, 1, 2), parsed(ISO_ORDER_TS_TEXT, 0, 1, 2, 3))
+
+
 def parse_price(text: Column) -> Column:
     """Price with every ``$`` removed, as decimal(10,2); null when unusable."""
     cleaned = trim_blanks(F.replace(text, F.lit("$"), F.lit("")))

@@ -7,12 +7,14 @@ quarantine tables with their raw text, and the load goes on.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.csv_fields import trim_blanks
 from tillstar.functions.parsing import (empty_to_null, parse_int, parse_long,
-                                        parse_order_ts, parse_price)
+                                        parse_any_order_ts, parse_order_ts, parse_price)
 from tillstar.sources.line_tables import split_lines
 
 MAX_NAME_CHARS = 255
@@ -39,13 +41,13 @@ def _within(name: str, limit: int) -> Column:
     return F.when(F.length(name) <= limit, F.col(name))
 
 
-def type_feed_fields(split: DataFrame) -> DataFrame:
+def type_feed_fields(split: DataFrame, order_time: Callable[[Column], Column] = parse_order_ts) -> DataFrame:
     """Typed transaction columns and reject_reason from split lines (f0..f6, n_fields)."""
     t = {i: trim_blanks(F.col(f"f{i}")) for i in range(7)}
     typed = split.select(
         "source_file", "line_no", "received_at", "line", "n_fields",
         parse_long(t[0]).alias("order_id"),
-        parse_order_ts(t[1]).alias("order_ts"),
+        order_time(t[1]).alias("order_ts"),
         parse_long(t[2]).alias("product_id"),
         parse_long(t[3]).alias("customer_id"),
         empty_to_null(t[4]).alias("customer_name"),
@@ -73,6 +75,19 @@ def feed_records_with_line(feed_lines: DataFrame) -> DataFrame:
     return type_feed_fields(split_lines(feed_lines, with_count=True))
 
 
+def recheck_rejects(rejects: DataFrame) -> DataFrame:
+    """Rejected transaction lines checked again, with two faults mended.
+
+    An order time may be written in any form that :func:`parse_any_order_ts` reads, and a
+    customer name or gender that is too long counts as missing.
+    """
+    def unless_long(name: str, limit: int) -> Column:
+        return F.when(F.length(trim_blanks(F.col(name))) > limit, "").otherwise(F.col(name))
+    split = split_lines(rejects, with_count=True).withColumns(
+        {"f4": unless_long("f4", MAX_NAME_CHARS), "f5": unless_long("f5", MAX_GENDER_CHARS)})
+    return type_feed_fields(split, parse_any_order_ts)
+
+
 def parse_feed_records(feed_lines: DataFrame) -> DataFrame:
     """One row per transaction data line: typed columns and reject_reason."""
     return feed_records_with_line(feed_lines).select(*FEED_RECORD_COLUMNS)

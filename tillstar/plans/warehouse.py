@@ -40,12 +40,16 @@ def run_concurrently(*steps: Callable[[], object]) -> list:
 
 
 def prepare_sales(feed_lines: DataFrame, master_lines: DataFrame, warehouse: str,
-                  load_id: str) -> DataFrame:
+                  load_id: str, side: str) -> DataFrame:
     """Validate, quarantine, enrich and deduplicate; returns the staged, keyed sales.
 
-    Side tables written for this load: feed and master rejects with their raw
-    line and reason, and the unmatched transactions for a later retry.
+    Side tables written as attempt ``side``: feed and master rejects with their raw
+    line and reason, and the unmatched transactions for a later retry. Lines of withdrawn
+    files are skipped.
     """
+    spark = feed_lines.sparkSession
+    wt.open_log(spark, warehouse)
+    feed_lines = wt.skip_withdrawn(spark, warehouse, feed_lines)
     records, master_records = run_concurrently(
         lambda: wt.write_staging(validate.feed_records_with_line(feed_lines),
                                  warehouse, "feed_records", load_id),
@@ -55,33 +59,36 @@ def prepare_sales(feed_lines: DataFrame, master_lines: DataFrame, warehouse: str
     valid = validate.valid_transactions(records)
     _, _, flagged = run_concurrently(
         lambda: wt.write_load(records.where(F.col("reject_reason").isNotNull()), warehouse,
-                              "feed_rejects", load_id),
+                              "feed_rejects", side),
         lambda: wt.write_load(master_records.where(F.col("reject_reason").isNotNull()),
-                              warehouse, "master_rejects", load_id),
+                              warehouse, "master_rejects", side),
         lambda: wt.write_staging(enrich.with_match_flag(valid, current), warehouse,
                                  "matched_transactions", load_id))
     sales = orders.dedup_orders(flagged.where(F.col("matched")).drop("matched"))
     _, keyed = run_concurrently(
         lambda: wt.write_load(flagged.where(~F.col("matched")), warehouse,
-                              "unmatched_transactions", load_id),
+                              "unmatched_transactions", side),
         lambda: wt.write_staging(with_keys(sales), warehouse, "sales", load_id))
     return keyed
 
 
-def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str) -> None:
+def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str,
+               side: tuple[list[str], list[str]] = ([], []), replace_all: bool = False) -> None:
     """Store sales as load ``load_id``: the five dimensions, then the fact.
 
     Readers see them once all tables are written; an earlier attempt at the
     same load is replaced in that moment. A dimension row is written only for a
     tuple (key and attributes) that no other load stores. Rows of the earlier
-    attempt that sales of other loads point at stay.
+    attempt that sales of other loads point at stay. ``side`` names attempts at side tables
+    that count, or no longer count, from the same moment on. With ``replace_all`` the sales
+    replace those of all loads.
     """
     spark = keyed_sales.sparkSession
     wt.open_log(spark, warehouse)
     live = wt.live_attempts(spark, warehouse)
-    earlier = [attempt for attempt in live if wt.load_of(attempt) == load_id]
+    earlier = wt.star_attempts(live) if replace_all else [attempt for attempt in live if wt.load_of(attempt) == load_id]
     attempt = wt.new_attempt(load_id)
-    existing = read_star(spark, warehouse) if len(earlier) < len(live) else None
+    existing = read_star(spark, warehouse) if len(earlier) < len(live) and not replace_all else None
     tables = star.star_tables(keyed_sales)
 
     def write_dimension(name: str) -> None:
@@ -102,7 +109,8 @@ def write_star(keyed_sales: DataFrame, warehouse: str, load_id: str) -> None:
         lambda: wt.write_load(tables["fact_sales"], warehouse, "fact_sales", attempt),
         lambda: wt.write_load(keyed_sales, warehouse, "sales_wide", attempt),
         lambda: wt.write_load(order_registry.by_range(keyed_sales), warehouse, "order_ids", attempt))
-    wt.finish_load(spark, warehouse, attempt, earlier)
+    added, replaced = side
+    wt.finish_load(spark, warehouse, [attempt, *added], [*earlier, *replaced])
 
 
 def read_star(spark: SparkSession, warehouse: str) -> dict[str, DataFrame]:
@@ -136,12 +144,13 @@ def load_warehouse_batch(spark: SparkSession, feed_lines: DataFrame, master_line
     same tables. Sales that other loads and streams added stay, and their
     order ids are not stored again.
     """
-    keyed = prepare_sales(feed_lines, master_lines, warehouse, BATCH_LOAD_ID)
+    side = wt.new_attempt(BATCH_LOAD_ID, "s")
+    keyed = prepare_sales(feed_lines, master_lines, warehouse, BATCH_LOAD_ID, side)
     if any(wt.load_of(attempt) != BATCH_LOAD_ID for attempt in wt.live_attempts(spark, warehouse)):
         held = order_registry.held_orders(spark, warehouse, keyed, except_load=BATCH_LOAD_ID)
         keyed = wt.write_staging(keyed.join(held, "order_id", "left_anti"), warehouse,
                                  "new_sales", BATCH_LOAD_ID)
-    write_star(keyed, warehouse, BATCH_LOAD_ID)
+    write_star(keyed, warehouse, BATCH_LOAD_ID, ([side], [wt.unnumbered_side(BATCH_LOAD_ID)]))
     return sales_wide(spark, warehouse)
 
 
@@ -165,13 +174,14 @@ def load_warehouse_incremental(spark: SparkSession, feed_lines: DataFrame,
     Returns the added sales.
     """
     load_id = load_id or f"inc-{uuid.uuid4().hex[:12]}"
-    sales = prepare_sales(feed_lines, master_lines, warehouse, load_id)
+    side = wt.new_attempt(load_id, "s")
+    sales = prepare_sales(feed_lines, master_lines, warehouse, load_id, side)
     held = order_registry.held_orders(spark, warehouse, sales, except_load=load_id)
     if held_order_ids is not None:
         held = held.unionByName(held_order_ids.select("order_id"))
     keyed = wt.write_staging(sales.join(held, "order_id", "left_anti"), warehouse,
                              "new_sales", load_id)
-    write_star(keyed, warehouse, load_id)
+    write_star(keyed, warehouse, load_id, ([side], [wt.unnumbered_side(load_id)]))
     return keyed.select(*orders.SKIP_LOADED_COLUMNS)
 
 

@@ -86,4 +86,6 @@ SIDE_SCHEMAS = {
                               "order_id bigint, order_ts timestamp_ntz, product_id bigint, "
                               "customer_id bigint, customer_name string, gender string, "
                               "quantity int, load_id string",
+    # Files taken back out of the warehouse; loads skip them.
+    "withdrawn_files": "source_file string, load_id string",
 }

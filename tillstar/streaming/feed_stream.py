@@ -45,7 +45,7 @@ from tillstar.operators.master import first_per_key
 from tillstar.plans.warehouse import write_star
 from tillstar.schemas import ARRIVAL_ORDER, MASTER_COLUMNS
 from tillstar.sources import delivered_files, order_registry
-from tillstar.sources.warehouse_tables import read_stored
+from tillstar.sources.warehouse_tables import read_stored, skip_withdrawn
 
 ALL_SINKS = frozenset({
     "intake", "feed_rejects", "unmatched", "enriched_csv", "kept_orders", "warehouse",
@@ -182,6 +182,8 @@ class FeedStream:
         if not sinks & _NEEDS_KEPT:
             return
 
+        if "warehouse" in sinks:
+            enriched = skip_withdrawn(self.spark, self.warehouse_location(), enriched)
         kept = self._stage(self._keep_new_orders(enriched, "kept_orders", batch_id),
                            "kept", batch_id)
         self._write_ids(kept, "kept_orders", batch_id)

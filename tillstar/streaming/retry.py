@@ -12,7 +12,7 @@ from tillstar.operators.keys import with_keys
 from tillstar.plans.warehouse import write_star
 from tillstar.schemas import MASTER_COLUMNS
 from tillstar.sources.order_registry import held_orders
-from tillstar.sources.warehouse_tables import read_stored
+from tillstar.sources.warehouse_tables import read_stored, skip_withdrawn
 from tillstar.streaming.results import REFRESH_COLUMNS, RETRIED_LINES, refresh_unmatched
 
 
@@ -44,7 +44,7 @@ def retry_unmatched(spark: SparkSession, output: str, current_master: DataFrame,
         df.write.parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
-    unmatched = stage(refresh_unmatched(spark, base), "unmatched")
+    unmatched = stage(skip_withdrawn(spark, warehouse, refresh_unmatched(spark, base)), "unmatched")
     kept = spark.read.parquet(f"{base}/refresh_kept").select("order_id")
     before = read_stored(spark, f"{base}/retried_orders")
     if before is not None:
