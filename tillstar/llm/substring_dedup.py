@@ -10,8 +10,8 @@ are found by hashing, and only where they can exist:
    Equal windows pick equal anchors, and neighbouring windows mostly share one, so the
    text falls into runs of windows, one per anchor. Runs whose anchor occurs only once
    hold no repeats.
-2. Where all runs of an anchor are equal, they repeat as a whole.
-3. Only where they differ, at the edges of copies, are single windows compared.
+2. Runs whose whole content occurs again repeat as a whole.
+3. Only in the others, at the edges of copies, are single windows looked up.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ class Runs:
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, length: int) -> None:
         self.hash, self.length = th.RangeHash(data), length
-        spread = 1 << max(0, (length // 6).bit_length() - 1)
+        spread = 1 << max(0, (length // 3).bit_length() - 1)
         self.part = length - spread + 1
         n = len(data) - length + 1
         self.lo = self.hi = self.row = np.zeros(0, dtype=np.int64)
@@ -91,17 +91,31 @@ def repeated_windows(rows: DataFrame, length: int, keep_first: bool) -> DataFram
     With ``keep_first``, without each window's first occurrence by row and position.
     """
     context = rows.sparkSession.sparkContext
-    anchors = stage(_scan(rows, length, lambda r, *_: (th.signed(r.anchor), th.signed(r.content)), "anchor long, content long")
-                    .groupBy("anchor").agg(F.count("*").alias("n"), F.min("content").alias("a"), F.max("content").alias("b"))
-                    .where("n > 1").select("anchor", (F.col("a") == F.col("b")).alias("equal")))
-    equal = anchors.where("equal").select("anchor")
-    differing = anchors.where("not equal").select("anchor")
-    may_equal, may_differ = context.broadcast(build_filter(equal)), context.broadcast(build_filter(differing))
+    anchors = stage(_scan(rows, length, lambda r, *_: (th.signed(r.anchor),), "anchor long")
+                    .groupBy("anchor").count().where("count > 1").select("anchor"))
+    may_recur = context.broadcast(build_filter(anchors))
+
+    def run_contents(r: Runs, *_) -> tuple:
+        hit = may_recur.value(r.anchor)
+        return th.signed(r.anchor[hit]), th.signed(r.content[hit])
+
+    contents = (_scan(rows, length, run_contents, "anchor long, content long").groupBy("anchor", "content")
+                .agg((F.count("*") > 1).alias("whole")).join(anchors, "anchor", "left_semi"))
+    if keep_first:
+        # A window's first occurrence may lie in a run of other content.
+        several = contents.groupBy("anchor").count().where("count > 1").select("anchor", F.lit(True).alias("several"))
+        contents = contents.join(several, "anchor", "left").select("anchor", "content", (
+            F.col("whole") & F.col("several").isNull()).alias("whole"))
+    contents = stage(contents)
+    whole, split = contents.where("whole").select("content"), contents.where("not whole")
+    may_be_whole = context.broadcast(build_filter(whole))
+    may_be_split = context.broadcast(build_filter(split.select("content")))
+    may_differ = context.broadcast(build_filter(split.select("anchor").distinct()))
 
     def whole_runs(r: Runs, ids: np.ndarray, offsets: np.ndarray) -> tuple:
-        hit = np.flatnonzero(may_equal.value(r.anchor))
+        hit = np.flatnonzero(may_be_whole.value(r.content))
         row = r.row[hit]
-        return th.signed(r.anchor[hit]), ids[row], r.lo[hit] - offsets[row], r.hi[hit] - offsets[row]
+        return th.signed(r.content[hit]), ids[row], r.lo[hit] - offsets[row], r.hi[hit] - offsets[row]
 
     def single_windows(r: Runs, *_) -> tuple:
         return (th.signed(r.windows(np.flatnonzero(may_differ.value(r.anchor)))[2]),)
@@ -111,13 +125,13 @@ def repeated_windows(rows: DataFrame, length: int, keep_first: bool) -> DataFram
     may_repeat = context.broadcast(build_filter(repeated))
 
     def repeated_single_windows(r: Runs, ids: np.ndarray, offsets: np.ndarray) -> tuple:
-        run, start, content = r.windows(np.flatnonzero(may_differ.value(r.anchor)))
+        run, start, content = r.windows(np.flatnonzero(may_be_split.value(r.content)))
         hit = may_repeat.value(content)
         row = r.row[run[hit]]
         return th.signed(content[hit]), ids[row], start[hit] - offsets[row]
 
     runs = _scan(rows, length, whole_runs, "group long, row long, lo long, hi long").join(
-        equal.withColumnRenamed("anchor", "group"), "group")
+        whole.withColumnRenamed("content", "group"), "group")
     windows = _scan(rows, length, repeated_single_windows, "group long, row long, lo long")
     windows = windows.join(repeated, "group").withColumn("hi", F.col("lo") + 1)
     found = runs.unionByName(windows)
