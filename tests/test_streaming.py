@@ -79,6 +79,14 @@ def test_stream_with_restart_equals_batch(spark, workdir):
         assert m["n_lines"] == m["n_rejected"] + m["n_unmatched"] + m["n_duplicate"] + m["n_loaded"]
 
 
+def test_a_batch_stores_neither_raw_files_nor_kept_orders_apart(spark, workdir):
+    write_files(f"{workdir}/master", MASTER_FILES)
+    write_files(f"{workdir}/feed", FEED_FILES)
+    new_stream(spark, workdir, sinks={"kept_orders"}).run_available()
+    staged = {name for slot in os.listdir(f"{workdir}/out/_staging") for name in os.listdir(f"{workdir}/out/_staging/{slot}")}
+    assert staged == {"records", "master", "flagged", "new_kept_orders"}
+
+
 class FailingOnce(FeedStream):
     """Fails batch 1 once, after its dimensions were written and before its fact."""
 
