@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tillstar.llm import (chat_format, decontaminate, jaccard_join, line_dedup, secret_scan, source_mixing,
+from tillstar.llm import (chat_format, decontaminate, jaccard_join, line_dedup, linking, secret_scan, source_mixing, storage,
                           substring_dedup, token_counts, toxicity, vector_search)
 
 SCHEMA = "doc_id long, text string, source string, score string, slot string, n_lines string, bucket string"
@@ -124,6 +125,17 @@ def test_lines_equal_a_plain_comparison_of_all_pairs(spark):
     assert [x for r in rows for x in r["text"].split("\n") if x] == [x for x in kept if x]
 
 
+def test_linking_keeps_one_copy_of_the_bucket_members(spark):
+    members = storage.stage(spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "bucket long, node long"))
+    path = members._staged_path.removeprefix("file:")
+    assert os.path.exists(path)
+    sketches = spark.range(1, 4).select(F.col("id").alias("node"), F.lit(1).cast("long").alias("size"),
+                                        *(F.lit(0).cast("long").alias(name) for name in linking.PARITIES))
+    of = {r["node"]: r["component"] for r in linking.link_buckets(members, sketches, lambda pairs: pairs, 0.8).collect()}
+    assert of[1] == of[2] != of[3]
+    assert not os.path.exists(path)
+
+
 def test_short_lines_and_lines_with_changed_letters_are_found(spark):
     def similar(*lines):
         a, b = ({x.encode()[i:i + 8] for i in range(len(x.encode()) - 7)} for x in lines)
