@@ -87,6 +87,13 @@ def test_a_batch_stores_neither_raw_files_nor_kept_orders_apart(spark, workdir):
     assert staged == {"records", "master", "flagged", "new_kept_orders"}
 
 
+@pytest.mark.parametrize("sink", ["intake", "feed_rejects", "late_monitor"])
+def test_a_sink_of_records_alone_stages_nothing(spark, workdir, sink):
+    write_files(f"{workdir}/feed", FEED_FILES)
+    new_stream(spark, workdir, sinks={sink}).run_available()
+    assert os.listdir(f"{workdir}/out") == [sink]
+
+
 class FailingOnce(FeedStream):
     """Fails batch 1 once, after its dimensions were written and before its fact."""
 
