@@ -9,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import canonical_rows
 from tests.fixtures import FEED_FILES, MASTER_FILES, line_table
+from tillstar.operators import enrich, validate
 from tillstar.plans import warehouse
 from tillstar.schemas import FEED_HEADER
 from tillstar.sources import delivered_files
 from tillstar.streaming import results
-from tillstar.streaming.feed_stream import FeedStream
+from tillstar.streaming.feed_stream import FeedStream, first_valid_master, master_of_batch
 
 # A later delivery (made up for the test) repeating order 1 with other content,
 # and a new order of a product whose master row never arrives.
@@ -94,6 +95,17 @@ def test_a_sink_of_records_alone_stages_nothing(spark, workdir, sink):
     assert os.listdir(f"{workdir}/out") == [sink]
 
 
+def test_a_batch_broadcasts_its_product_ids_and_not_the_master(spark):
+    valid = validate.valid_transactions(validate.parse_feed_records(line_table(spark, FEED_FILES)))
+    first = first_valid_master(validate.validate_master_records(line_table(spark, MASTER_FILES)))
+    flagged = enrich.with_match_flag(valid, master_of_batch(first, valid))
+    assert bag(flagged) == bag(enrich.with_match_flag(valid, first))
+    flagged.collect()
+    plan = flagged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" in plan and "LeftOuter" in plan
+    assert not any("BroadcastHashJoin" in line and "LeftOuter" in line for line in plan.splitlines())
+
+
 class FailingOnce(FeedStream):
     """Fails batch 1 once, after its dimensions were written and before its fact."""
 
