@@ -125,6 +125,24 @@ def test_lines_equal_a_plain_comparison_of_all_pairs(spark):
     assert [x for r in rows for x in r["text"].split("\n") if x] == [x for x in kept if x]
 
 
+def test_linking_tests_no_more_pairs_than_there_are_members(spark):
+    # Nodes 1 to 60 are alike; 100 shares buckets with more nodes than they do but resembles none.
+    rows = [(1, node) for node in (*range(1, 61), 100)] + [(2, node) for node in range(1, 61)]
+    rows += [(node, other) for node in range(101, 141) for other in (100, node)]
+    sketches = spark.range(1, 141).select(F.col("id").alias("node"), F.lit(1).cast("long").alias("size"),
+                                          *(F.lit(0).cast("long").alias(name) for name in linking.PARITIES))
+    tested = []
+
+    def linked(pairs):
+        tested.append(pairs.count())
+        return pairs.where("a < 100 and b < 100")
+    found = linking.link_buckets(spark.createDataFrame(rows, "bucket long, node long"), sketches, linked, 0.8).collect()
+    of = {r["node"]: r["component"] for r in found}
+    assert len(found) == len(of) == 101
+    assert {of[node] for node in range(1, 61)} == {1} and all(of[node] == node for node in range(100, 141))
+    assert sum(tested) <= len(rows)
+
+
 def test_linking_keeps_one_copy_of_the_bucket_members(spark):
     members = storage.stage(spark.createDataFrame([(1, 1), (1, 2), (2, 3)], "bucket long, node long"))
     path = members._staged_path.removeprefix("file:")
