@@ -1,5 +1,6 @@
 """Line numbers of delivered files that several tasks read."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -28,3 +29,14 @@ def test_one_file_is_read_by_several_tasks_with_right_line_numbers(spark, workdi
     want = {(name, i): line for name, lines in contents.items() for i, line in enumerate(lines, 1)}
     del want["small.csv", 4]
     assert got == want
+
+
+def test_a_files_text_is_split_once_into_its_lines(spark):
+    contents = {"": [], "\n": [""], "\r\n": [""], "a": ["a"], "a\n": ["a"], "a\r\n": ["a"], "a\n\n": ["a", ""], "a\n\r\nb\r": ["a", "", "b\r"],
+                "é\r\r\n": ["é\r"]}
+    files = spark.createDataFrame([(repr(text), dt.datetime(2020, 1, 1), text) for text in contents],
+                                  "source_file string, received_at timestamp, content string")
+    lines = delivered_files.lines_of_files(files)
+    got = {(r["source_file"], r["line_no"]): r["line"] for r in lines.collect()}
+    assert got == {(repr(text), i): line for text, want in contents.items() for i, line in enumerate(want, 1)}
+    assert lines._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
