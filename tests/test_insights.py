@@ -1,6 +1,8 @@
 """Forecasts, return predictions, baskets and statements on small made-up sales."""
 
 import datetime as dt
+import glob
+import os
 from collections import Counter
 from itertools import combinations
 
@@ -62,3 +64,12 @@ def test_an_issued_statement_never_changes(spark, workdir):
     after = statements.issue_statements(spark, orders(*first, *late), workdir)
     assert issued <= bag(after) and after.count() == 4
     assert bag(statements.issue_statements(spark, orders(*first, *late), workdir)) == bag(after)
+
+
+def test_statements_of_many_suppliers_are_written_by_several_tasks(spark, workdir):
+    orders = spark.range(40).select(
+        F.col("id").alias("supplier_id"), F.lit(2).alias("product_id"), F.lit(dt.datetime(2020, 1, 31)).alias("received_at"),
+        F.expr("timestamp_ntz'2020-01-30 00:00:00'").alias("order_ts"), F.lit(1).alias("quantity"), F.lit(3).cast("decimal(10,2)").alias("unit_price"))
+    assert statements.issue_statements(spark, orders, workdir).count() == 40
+    files = glob.glob(f"{workdir}/run-1/statement_month=*/supplier_id=*/part-*")
+    assert len(files) == 40 and len({os.path.basename(file)[:len("part-00000")] for file in files}) > 1

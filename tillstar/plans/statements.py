@@ -43,7 +43,9 @@ def issue_statements(spark: SparkSession, orders: DataFrame, folder: str, before
               if r[0] not in done and (before is None or r[0] < before)]
     if months:
         run = f"run-{max((int(r[4:]) for r in done.values()), default=0) + 1}"
-        (lines.where(F.col("statement_month").isin(months)).repartition("statement_month", "supplier_id")
+        # The number of tasks is given, as Spark would merge so few rows into one task, which then writes every file.
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (lines.where(F.col("statement_month").isin(months)).repartition(tasks, "statement_month", "supplier_id")
          .write.mode("overwrite").partitionBy("statement_month", "supplier_id").parquet(f"{folder}/{run}"))
         (spark.createDataFrame([(month, run) for month in months], "month date, run string").coalesce(1)
          .write.mode("append").parquet(f"{folder}/{ISSUED}"))
