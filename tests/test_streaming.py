@@ -88,6 +88,14 @@ def test_a_batch_stores_neither_raw_files_nor_kept_orders_apart(spark, workdir):
     assert staged == {"records", "master", "flagged", "new_kept_orders"}
 
 
+@pytest.mark.parametrize("sinks, has_text", [({"kept_orders"}, False), ({"kept_orders", "feed_rejects"}, True)])
+def test_a_batch_stores_the_text_of_lines_only_for_rejects(spark, workdir, sinks, has_text):
+    write_files(f"{workdir}/master", MASTER_FILES)
+    write_files(f"{workdir}/feed", FEED_FILES)
+    new_stream(spark, workdir, sinks=sinks).run_available()
+    assert ("line" in spark.read.parquet(f"{workdir}/out/_staging/slot=0/records").columns) == has_text
+
+
 @pytest.mark.parametrize("sink", ["intake", "feed_rejects", "late_monitor"])
 def test_a_sink_of_records_alone_stages_nothing(spark, workdir, sink):
     write_files(f"{workdir}/feed", FEED_FILES)
